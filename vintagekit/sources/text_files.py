@@ -1,0 +1,42 @@
+"""Text files (plain or gzip-compressed) read as ``(source_file, line_no, line)``.
+
+Spark's text source decompresses by file extension inside the scan.  Lines are
+split on LF only, so a stray CR stays at the end of its line for the CSV rules
+to handle.  Line numbers are recovered without funnelling a file through one
+row: rows get ``monotonically_increasing_id`` (consecutive within a task), each
+file split is summarised as (first id, row count), and a line's number is the
+rows of the file's earlier splits plus its offset within its split.  The split
+summary has one row per split, far smaller than the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def read_text_lines(spark: SparkSession, paths: Sequence[str] | str, strip_suffix: str = ".gz") -> DataFrame:
+    """Every line of the files with its 1-based number; ``source_file`` is the file
+    name with ``strip_suffix`` removed."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+    ).withColumn("_id", F.monotonically_increasing_id())
+    splits = raw.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    numbered = raw.join(splits.drop("_rows"), ["_path", "_start"])
+    name = F.col("_name")
+    if strip_suffix:
+        name = F.when(name.endswith(strip_suffix),
+                      name.substr(F.lit(1), F.length(name) - len(strip_suffix))).otherwise(name)
+    return numbered.select(
+        name.alias("source_file"),
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
