@@ -166,35 +166,47 @@ def with_release_date(df: DataFrame, version: str = VERSION, parts: bool = True)
     return df.withColumn("date_release", date)
 
 
-def first_appearance(
-    counts: DataFrame,
+def first_appearance_collapsed(
+    collapsed: DataFrame,
     keys: Sequence[str] = KEYS,
     version: str = VERSION,
     measure: str = MEASURE,
+    n_col: str = "_n",
     date_parts: bool = True,
 ) -> DataFrame:
-    """First release rows per key, zero counts backfilled, zeros removed, dated.
-
-    One fused plan: collapse repeats (map-side), one exchange on the keys, one
-    window computing both the first release and the donor (the smallest non-zero
-    count of the earliest release that has one, as ``min(struct(vintage,
-    count))``), then backfill, delete exact zeros (NULL stays) and restore copies.
-    """
-    c = _collapse(counts, keys, version, measure)
+    """First appearance from rows already collapsed to ``(key, version, measure, n)``."""
     w = Window.partitionBy(*keys)
     nonzero = F.col(measure) != 0
     donor = F.struct(F.col(version).alias("v"), F.col(measure).alias("m"))
-    c = c.select(
-        "*",
+    c = collapsed.select(
+        *keys, version, measure, n_col,
         F.min(version).over(w).alias("_first"),
         F.min(F.when(nonzero, donor)).over(w).alias("_donor"),
     ).filter(F.col(version) == F.col("_first"))
     filled = F.when(F.col(measure) == 0, F.coalesce(F.col("_donor.m"), F.col(measure))).otherwise(F.col(measure))
     c = delete_zero(c.withColumn(measure, filled), measure)
-    out = expand_multiplicity(c.drop("_first", "_donor")).select(version, *keys, measure)
+    out = expand_multiplicity(c.drop("_first", "_donor"), n_col).select(version, *keys, measure)
     return with_release_date(out, version, parts=date_parts)
 
 
+def first_appearance(
+    counts: DataFrame,
+    keys: Sequence[str] = KEYS,
+    version: str = VERSION,
+    measure: str = MEASURE,
+    date_parts: bool = True,
+) -> DataFrame:
+    """First release rows per key, zero counts backfilled, zeros removed, dated.
+
+    One fused plan: collapse repeats (map-side), one exchange on the keys, one
+    window computing both the first release and the donor (the smallest non-zero
+    count of the earliest release that has one, as ``min(struct(vintage,
+    count))``), then backfill, delete exact zeros (NULL stays) and restore copies.
+    """
+    return first_appearance_collapsed(_collapse(counts, keys, version, measure), keys, version, measure,
+                                      "_n", date_parts)
+
+
 def backfill_audit(
     counts: DataFrame, keys: Sequence[str] = KEYS, version: str = VERSION, measure: str = MEASURE
 ) -> DataFrame:

@@ -81,8 +81,17 @@ def records(tokens: DataFrame) -> DataFrame:
     Adds ``header``, ``n_fields`` and ``n_expected``.  Lines of a file without a
     header line are not returned.
     """
-    body = tokens.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = body.join(headers(tokens), "source_file")
+    return join_headers(body_lines(tokens), headers(tokens))
+
+
+def body_lines(tokens: DataFrame) -> DataFrame:
+    """Non-blank lines after line 1 (records and repeated headers alike)."""
+    return tokens.filter((F.col("line_no") > 1) & (F.col("text") != ""))
+
+
+def join_headers(body: DataFrame, file_headers: DataFrame) -> DataFrame:
+    """Body lines with their file's header array and both field counts."""
+    joined = body.join(file_headers.select("source_file", "header"), "source_file")
     return joined.withColumns({
         "n_fields": F.size("fields"),
         "n_expected": F.size("header"),
