@@ -19,12 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagekit.operators.relational import delete_where
-
 
 def drop_code(df: DataFrame, column: str, code: str) -> DataFrame:
-    """Remove rows whose ``column`` is exactly ``code``; NULL and other text stay."""
-    return delete_where(df, F.col(column) == F.lit(code))
+    """Remove rows whose ``column`` is exactly ``code``; NULL and other text stay.
+
+    Written as ``column IS NULL OR column <> code`` so the Parquet scan can
+    take the predicate as a pushed filter.
+    """
+    c = F.col(column)
+    return df.filter(c.isNull() | (c != F.lit(code)))
 
 
 def smallest_value_per_key(df: DataFrame, key: str, value: str, out_key: str | None = None,
