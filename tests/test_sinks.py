@@ -52,3 +52,20 @@ def test_stage_table_refuses_then_replaces(spark):
         stage_history(df.limit(1), path)
     assert spark.read.parquet(path).count() == 3
     assert stage_history(df.filter("vintage = 'R2021Q2'"), path, replace=True).count() == 1
+
+
+def test_run_keeps_intermediates_and_refuses_to_replace(spark, sf001):
+    from vintagekit.plans.map_jobs import growth_map_job
+    from vintagekit.plans.run import run_growth_map
+
+    root = fresh_dir(spark, "run-test")
+    rows = run_growth_map(spark, sf001, f"{root}/map_csv", keep_dir=f"{root}/keep")
+    assert sorted(rows.collect(), key=str) == sorted(growth_map_job(spark, sf001).collect(), key=str)
+    n_rows = rows.count()
+    for name in ("history", "first_appearance", "crosswalk"):
+        assert spark.read.parquet(f"{root}/keep/{name}").count() > 0
+    with pytest.raises(Exception):
+        run_growth_map(spark, sf001, f"{root}/map_csv2", keep_dir=f"{root}/keep")
+    run_growth_map(spark, sf001, f"{root}/map_csv", keep_dir=f"{root}/keep", force=True)
+    lines = read_csv_lines(spark, f"{root}/map_csv")
+    assert lines.count() == n_rows + 1
