@@ -4,7 +4,9 @@ from vintagekit.functions.counts import (
     LONG_MAX,
     LONG_MIN,
     difference_clamped,
+    lenient_from_digits,
     lenient_long,
+    signed_digits,
     sum_clamped,
     sum_clamped_agg,
 )
@@ -17,6 +19,8 @@ from vintagekit.functions.release_label import (
 
 __all__ = [
     "lenient_long",
+    "lenient_from_digits",
+    "signed_digits",
     "sum_clamped",
     "sum_clamped_agg",
     "difference_clamped",

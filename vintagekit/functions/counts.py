@@ -4,8 +4,10 @@ Count cells arrive as raw text: ``''``, ``' 12 '``, ``'12.9'``, ``'1,204'``,
 ``'n/a'``, ``'-1'`` and values longer than 64 bits all occur.  The rule never
 fails: skip leading white space, read an optional sign and the longest run of
 ASCII digits, clamp to the 64-bit range; no digits gives 0; NULL stays NULL.
-Spark's ``try_cast`` gives NULL for most of these, so the rule is spelt out with
-``regexp_extract`` and decimal arithmetic, all JVM-side and codegen-friendly.
+Spark's ``try_cast`` gives NULL for most of these, so the rule is spelt out:
+one ``regexp_extract`` for the signed digit run, then decimal arithmetic, all
+JVM-side.  Plans extract the digits in their own projection so the regex runs
+once per value.
 """
 
 from __future__ import annotations
@@ -16,10 +18,18 @@ from pyspark.sql import functions as F
 LONG_MAX = 9223372036854775807
 LONG_MIN = -9223372036854775808
 
-# White space skipped before the number: space, tab, LF, VT, FF, CR.
-_LEADING_WS = r"^[\t\n\x0B\f\r ]*"
-_SIGN = _LEADING_WS + r"([+-]?)[0-9]"
-_DIGITS = _LEADING_WS + r"[+-]?0*([0-9]+)"
+# White space skipped before the number: space, tab, LF, VT, FF, CR; then an
+# optional sign and the longest run of ASCII digits.
+_SIGNED_DIGITS = r"^[\t\n\x0B\f\r ]*([+-]?[0-9]+)"
+
+
+
+def _min_dec() -> Column:
+    return F.lit(LONG_MIN).cast("decimal(38,0)")
+
+
+def _max_dec() -> Column:
+    return F.lit(LONG_MAX).cast("decimal(38,0)")
 
 
 def _as_col(c: Column | str) -> Column:
@@ -29,27 +39,38 @@ def _as_col(c: Column | str) -> Column:
 def clamp_decimal(value: Column) -> Column:
     """Clamp a decimal to the 64-bit range and cast it to bigint; NULL stays NULL
     (``least``/``greatest`` skip NULL arguments, so it is guarded explicitly)."""
-    bounded = F.least(F.greatest(value, F.lit(LONG_MIN).cast("decimal(38,0)")),
-                      F.lit(LONG_MAX).cast("decimal(38,0)"))
+    bounded = F.least(F.greatest(value, _min_dec()), _max_dec())
     return F.when(value.isNotNull(), bounded.cast("bigint"))
 
 
-def lenient_long(text: Column | str) -> Column:
-    """Read ``text`` as a 64-bit integer leniently; see the module docstring."""
-    t = _as_col(text)
-    sign = F.regexp_extract(t, _SIGN, 1)
-    digits = F.regexp_extract(t, _DIGITS, 1)  # leading zeros stripped, '' if none
-    magnitude = digits.cast("decimal(20,0)")
-    signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
+def signed_digits(text: Column | str) -> Column:
+    """The optional sign and leading digit run of ``text`` ('' when there is none)."""
+    return F.regexp_extract(_as_col(text), _SIGNED_DIGITS, 1)
+
+
+def lenient_from_digits(text: Column | str, digits: Column | str) -> Column:
+    """Lenient value from ``text`` and its precomputed ``signed_digits``.
+
+    Splitting the two lets a plan extract the digits once in its own projection
+    and keep the arithmetic small.  A digit run too long even for a 38-digit
+    decimal clamps by its sign.
+    """
+    t, d = _as_col(text), _as_col(digits)
+    dec = d.try_cast("decimal(38,0)")
+    overflow = F.when(d.startswith("-"), F.lit(LONG_MIN)).otherwise(F.lit(LONG_MAX))
     return (
         F.when(t.isNull(), F.lit(None).cast("bigint"))
-        .when(digits == "", F.lit(0).cast("bigint"))
-        .when(F.length(digits) > 19,
-              F.when(sign == "-", F.lit(LONG_MIN)).otherwise(F.lit(LONG_MAX)).cast("bigint"))
-        .otherwise(clamp_decimal(signed))
+        .when(d == "", F.lit(0).cast("bigint"))
+        .when(dec.isNull(), overflow)
+        .otherwise(F.least(F.greatest(dec, _min_dec()), _max_dec()).cast("bigint"))
     )
 
 
+def lenient_long(text: Column | str) -> Column:
+    """Read ``text`` as a 64-bit integer leniently; see the module docstring."""
+    return lenient_from_digits(text, signed_digits(text))
+
+
 def sum_clamped(*values: Column | str) -> Column:
     """Sum 64-bit integers; NULL if any part is NULL, clamped to the 64-bit range."""
     total = None

@@ -19,7 +19,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagekit.functions.counts import difference_clamped, lenient_long, sum_clamped, sum_clamped_agg
+from vintagekit.functions.counts import (
+    difference_clamped,
+    lenient_from_digits,
+    signed_digits,
+    sum_clamped,
+    sum_clamped_agg,
+)
 from vintagekit.functions.release_label import (
     quarter_start_month,
     release_quarter,
@@ -58,8 +64,11 @@ def total_counts_long(
     """Total rows of every release with their counts read leniently and summed."""
     h = ensure_columns(history, list(count_columns) + list(codes))
     h = keep_codes(h, codes)
-    total = sum_clamped(*[lenient_long(c) for c in count_columns])
-    return h.select(F.col(version), *[F.col(k) for k in keys], total.alias(measure))
+    # Digits extracted in their own projection: the regex runs once per value.
+    digits = h.select(version, *keys, *count_columns,
+                      *[signed_digits(c).alias(f"_d{i}") for i, c in enumerate(count_columns)])
+    total = sum_clamped(*[lenient_from_digits(c, f"_d{i}") for i, c in enumerate(count_columns)])
+    return digits.select(F.col(version), *[F.col(k) for k in keys], total.alias(measure))
 
 
 def with_count_parts(
@@ -70,8 +79,9 @@ def with_count_parts(
 ) -> DataFrame:
     """Every history row with each count part read leniently, plus their sum."""
     h = ensure_columns(history, list(count_columns))
-    parts = {p: lenient_long(c) for p, c in zip(part_names, count_columns)}
-    h = h.withColumns(parts)
+    h = h.withColumns({f"_d_{p}": signed_digits(c) for p, c in zip(part_names, count_columns)})
+    h = h.withColumns({p: lenient_from_digits(c, f"_d_{p}") for p, c in zip(part_names, count_columns)})
+    h = h.drop(*[f"_d_{p}" for p in part_names])
     return h.withColumn(measure, sum_clamped(*part_names))
 
 

@@ -77,3 +77,36 @@ def expand_multiplicity(df: DataFrame, n_col: str = "_n", chunk: int = 4096) ->
                              F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))),
     )
     return inner.drop("_chunk", "_copy", n_col)
+
+
+# Largest measured table broadcast to every task by ``broadcast_if_small``.
+BROADCAST_LIMIT = 64 << 20
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Approximate size of ``df``: text lengths plus a fixed per-row overhead.
+
+    One aggregate over the (small) table; meant for tables whose size is not
+    bounded by construction, before deciding to broadcast them.
+    """
+    widths = [F.coalesce(F.length(F.col(f.name).cast("string")), F.lit(0)) for f in df.schema.fields]
+    total = F.lit(64)
+    for w in widths:
+        total = total + w
+    return df.select(F.sum(total).alias("b")).first()["b"] or 0
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when its measured size is under ``limit``; otherwise ask
+    for a shuffled hash join built on it (adaptive execution still splits skewed
+    partitions of the other side)."""
+    return F.broadcast(df) if measured_bytes(df) <= limit else df.hint("shuffle_hash")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition an input that arrives in fewer partitions than
+    the cluster can run at once (a small or unsplittable file), ahead of
+    CPU-heavy per-row work.  Inputs already split at least that finely are
+    returned unchanged, so large scans take no extra shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -23,11 +23,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vintagekit.operators.relational import broadcast_if_small
 from vintagekit.sources import csv_lines as C
 from vintagekit.sources.tables import RELEASE_COLUMNS
 
@@ -142,8 +144,10 @@ class HistoryStore:
         if new_files.isEmpty():
             return LoadResult(None, self.spark.createDataFrame([], MANIFEST_SCHEMA))
         batch = uuid.uuid4().hex
-        todo = lines.join(new_files, "source_file", "left_semi")
-        recs = C.records(C.tokenize(todo))
+        todo = lines.join(broadcast_if_small(new_files), "source_file", "left_semi")
+        # Parsed once, read by the three writes below; recomputable from the
+        # source lines if an executor holding a cached block is lost.
+        recs = C.records(C.tokenize(todo), INGEST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         rows = C.wide_rows(recs, INGEST_COLUMNS).drop("line_no").withColumns({
             "ingested_at": F.current_timestamp(),
             "load_batch": F.lit(batch),
@@ -162,4 +166,5 @@ class HistoryStore:
         )
         # The commit: only now do the batch's rows become visible.
         files.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        recs.unpersist()
         return LoadResult(batch, self.manifest().filter(F.col("load_batch") == batch))

@@ -106,7 +106,7 @@ def first_appearance_upsert_job(spark: SparkSession, tables_dir: str) -> DataFra
 
     history = read_table(spark, tables_dir, "release_rows")
     lines = read_table(spark, tables_dir, "release_lines")
-    new_rows = C.wide_rows(C.records(C.tokenize(lines)), INGEST_COLUMNS)
+    new_rows = C.wide_rows(C.records(C.tokenize(lines), INGEST_COLUMNS), INGEST_COLUMNS)
     return first_appearance_upsert(spark, fresh_dir(spark, "first-appearance"), history, new_rows)
 
 

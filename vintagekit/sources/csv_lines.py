@@ -10,9 +10,11 @@ aside (quarantined) instead of being silently misaligned.
 Everything is built-in Spark: fields are found with one linear
 ``regexp_extract_all`` tokeniser and unquoted with a ``transform``; records are
 joined to their file's header on ``source_file``.  The header side is one row
-per file; adaptive execution broadcasts it when its measured size allows and
-otherwise splits a skewed file's partition (skew join), so one huge file does
-not land in a single task.
+per file.  Its size is measured first (one small aggregate over the header
+lines): under ``BROADCAST_LIMIT`` it is broadcast and records are parsed
+where they are read, with no shuffle; beyond it both sides are shuffled into a
+hash join built on the header side, and adaptive execution splits the partition
+of a file holding a large share of all lines (skew join).
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintagekit.operators.relational import broadcast_if_small, spread
+
 # One field per match: a comma, then either a quoted field (doubled quotes
 # inside) or a run of non-comma characters.  Lines are prefixed with one comma
 # so every match is non-empty; an empty first match would make the regex engine
 # step over the comma that starts the next field.
 _FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _RELEASE_LABEL = r"R[0-9]{4}Q[0-9]"
+
 BOM = "\ufeff"
 
 
@@ -58,9 +63,11 @@ def tokenize(lines: DataFrame) -> DataFrame:
     """Lines with their cleaned text and field array.
 
     Adds ``text`` (one trailing CR dropped; BOM dropped on line 1) and
-    ``fields``.  The original ``line`` is kept for quarantine reports.
+    ``fields``.  The original ``line`` is kept for quarantine reports.  Lines
+    arriving in fewer partitions than the cluster's parallelism are spread
+    first, since tokenising is the costly per-row step.
     """
-    with_text = lines.withColumn("text", _strip_one_cr(F.col("line")))
+    with_text = spread(lines).withColumn("text", _strip_one_cr(F.col("line")))
     with_text = with_text.withColumn(
         "text",
         F.when((F.col("line_no") == 1) & F.col("text").startswith(BOM),
@@ -75,13 +82,14 @@ def headers(tokens: DataFrame) -> DataFrame:
     return tokens.filter(F.col("line_no") == 1).select("source_file", F.col("fields").alias("header"))
 
 
-def records(tokens: DataFrame) -> DataFrame:
+def records(tokens: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Non-blank lines after line 1, joined to their file's header.
 
-    Adds ``header``, ``n_fields`` and ``n_expected``.  Lines of a file without a
+    Adds ``header``, ``n_fields`` and ``n_expected``, and for each name in
+    ``columns`` its position in the file's header.  Lines of a file without a
     header line are not returned.
     """
-    return join_headers(body_lines(tokens), headers(tokens))
+    return join_headers(body_lines(tokens), headers(tokens), columns)
 
 
 def body_lines(tokens: DataFrame) -> DataFrame:
@@ -89,9 +97,21 @@ def body_lines(tokens: DataFrame) -> DataFrame:
     return tokens.filter((F.col("line_no") > 1) & (F.col("text") != ""))
 
 
-def join_headers(body: DataFrame, file_headers: DataFrame) -> DataFrame:
-    """Body lines with their file's header array and both field counts."""
-    joined = body.join(file_headers.select("source_file", "header"), "source_file")
+def _pos_col(name: str) -> str:
+    return f"_pos__{name}"
+
+
+def join_headers(body: DataFrame, file_headers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Body lines with their file's header array and both field counts.
+
+    The position of each requested column name in the header is computed on the
+    header side, once per file, so records only index into their field array.
+    """
+    h = file_headers.select(
+        "source_file", "header",
+        *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(_pos_col(c)) for c in columns],
+    )
+    joined = body.join(broadcast_if_small(h), "source_file")
     return joined.withColumns({
         "n_fields": F.size("fields"),
         "n_expected": F.size("header"),
@@ -116,9 +136,14 @@ def quarantined(recs: DataFrame) -> DataFrame:
     )
 
 
-def field_by_name(name: str) -> Column:
-    """Value of the header field named exactly ``name``; NULL when the file lacks it."""
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+def field_by_name(name: str, precomputed: bool = False) -> Column:
+    """Value of the header field named exactly ``name`` (its first occurrence);
+    NULL when the file lacks it.  With ``precomputed`` the position comes from
+    the per-file column added by ``records(..., columns)``."""
+    if precomputed:
+        pos = F.col(_pos_col(name))
+    else:
+        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
     return F.when(pos > 0, F.element_at(F.col("fields"), pos))
 
 
@@ -128,7 +153,7 @@ def wide_rows(recs: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("s
     return accepted(recs).select(
         release_label("source_file").alias("vintage"),
         *keep,
-        *[field_by_name(c).alias(c) for c in columns],
+        *[field_by_name(c, _pos_col(c) in recs.columns).alias(c) for c in columns],
     )
 
 

@@ -52,7 +52,7 @@ def release_ingest_stream(spark: SparkSession, lines: DataFrame, root: str) -> N
         released = waiting.read(before=batch_id).select("source_file", "line_no", "line").join(
             arrived.select("source_file"), "source_file", "left_semi")
         body = C.body_lines(tokens).unionByName(C.body_lines(C.tokenize(released)))
-        recs = C.join_headers(body, known)
+        recs = C.join_headers(body, known, INGEST_COLUMNS)
         rows.write(C.wide_rows(recs, INGEST_COLUMNS), batch_id, partition_by=("vintage",))
         quarantine.write(C.quarantined(recs), batch_id)
         parked = C.body_lines(tokens).join(known.select("source_file"), "source_file", "left_anti")
