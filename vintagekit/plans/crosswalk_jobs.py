@@ -92,3 +92,9 @@ def name_match_accuracy(crosswalk: DataFrame, locations: DataFrame) -> DataFrame
         F.count("suggested_unitid").alias("n_suggested"),
         F.count(F.when(F.col("suggested_unitid") == F.col("unitid"), F.lit(1))).alias("n_correct"),
     )
+
+
+def name_match_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the name-based suggestions on the crosswalk's known matches."""
+    return name_match_accuracy(read_table(spark, tables_dir, "crosswalk_rows"),
+                               read_table(spark, tables_dir, "school_locations"))
