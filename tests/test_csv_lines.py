@@ -13,7 +13,7 @@ from vintagekit.sources.tables import read_table
 
 
 def python_parse(rows):
-    """Reference parse with the csv module: per file, header from line 1."""
+    """Independent parse with the csv module: per file, header from line 1."""
     by_file = {}
     for source_file, line_no, line in rows:
         by_file.setdefault(source_file, []).append((line_no, line))

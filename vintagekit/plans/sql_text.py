@@ -1,6 +1,6 @@
-"""SQL text fragments shared by the reference queries (DuckDB dialect).
+"""SQL text fragments shared by the result statements (DuckDB dialect).
 
-The reference queries state, in plain SQL over the stored tables, what several
+The result statements state, in plain SQL over the stored tables, what several
 jobs return.  They are written as aggregates plus joins, independently of the
 window-based Spark plans, so the two forms check each other.
 """

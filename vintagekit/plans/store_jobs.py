@@ -110,7 +110,7 @@ def first_appearance_upsert_job(spark: SparkSession, tables_dir: str) -> DataFra
     return first_appearance_upsert(spark, fresh_dir(spark, "first-appearance"), history, new_rows)
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- SQL statements of the results ------------------------------------------------------------
 
 def _history_after_load_sql() -> str:
     """release_rows plus the accepted rows of files not in it (DuckDB)."""

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vintagekit.operators.relational import broadcast_if_small
+
 
 def read_text_lines(spark: SparkSession, paths: Sequence[str] | str, strip_suffix: str = ".gz") -> DataFrame:
     """Every line of the files with its 1-based number; ``source_file`` is the file
@@ -30,7 +32,9 @@ def read_text_lines(spark: SparkSession, paths: Sequence[str] | str, strip_suffi
     splits = raw.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = raw.join(splits.drop("_rows"), ["_path", "_start"])
+    # One row per file split: measured, then broadcast so lines are numbered
+    # where they are read (a gzip file is one split, never shuffled as a whole).
+    numbered = raw.join(broadcast_if_small(splits.drop("_rows")), ["_path", "_start"])
     name = F.col("_name")
     if strip_suffix:
         name = F.when(name.endswith(strip_suffix),
