@@ -108,5 +108,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     the cluster can run at once (a small or unsplittable file), ahead of
     CPU-heavy per-row work.  Inputs already split at least that finely are
     returned unchanged, so large scans take no extra shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the input as it is
+        return df
+    return df.repartition(target) if current < target else df
