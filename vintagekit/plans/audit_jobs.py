@@ -111,10 +111,25 @@ FROM n JOIN d USING (vintage) LEFT JOIN k USING (vintage)
 """
 
 
+def row_digest(df: DataFrame) -> list[F.Column]:
+    """A 128-bit digest of every column of a row: two independently seeded 64-bit
+    hashes plus a mask of which columns are NULL (hashing alone would not tell
+    a NULL in one column from a NULL in another)."""
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return [F.xxhash64(nulls, *cols).alias("_h1"), F.xxhash64(F.lit("second"), nulls, *cols).alias("_h2")]
+
+
 def duplicate_row_audit(history: DataFrame) -> DataFrame:
-    """Per release: rows, distinct rows, repeated rows, keys with conflicting total counts."""
-    cols = history.columns
-    per_row = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    """Per release: rows, distinct rows, repeated rows, keys with conflicting total counts.
+
+    Distinct rows are counted over a 128-bit digest of each row instead of all of
+    its columns, so the shuffle carries 24 bytes per row however wide the table
+    is; two distinct rows are merged only on a 128-bit collision (odds around
+    1e-15 even for 1e12 rows).
+    """
+    digested = history.select("vintage", *row_digest(history))
+    per_row = digested.groupBy("vintage", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     rows = per_row.groupBy("vintage").agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
     totals = history.filter(_is_total())
