@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,21 @@ class BatchFolders:
         return self.read().withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch")
 
 
+def reused_batch(on_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` handler that reads its batch more than once: the
+    batch is persisted for the handler's duration, so each read does not rerun
+    the micro-batch (source scan and stateful operators)."""
+
+    def handler(df: DataFrame, batch_id: int) -> None:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            on_batch(df, batch_id)
+        finally:
+            df.unpersist()
+
+    return handler
+
+
 def run_available(stream: DataFrame, checkpoint: str,
                   on_batch: Callable[[DataFrame, int], None],
                   output_mode: str = "update") -> StreamingQuery:

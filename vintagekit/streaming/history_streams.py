@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from vintagekit.operators.history import KEYS, first_appearance_collapsed, total_counts_long
 from vintagekit.operators.relational import TOTAL_ROW_CODES, keep_codes
-from vintagekit.streaming.batch_sink import BatchFolders, run_available
+from vintagekit.streaming.batch_sink import BatchFolders, reused_batch, run_available
 
 _S, _L, _TS = T.StringType(), T.LongType(), T.TimestampType()
 
@@ -75,7 +75,7 @@ def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str) -
             *KEYS, F.col("_f.t").alias("first_ingested_at"), F.col("_f.v").alias("vintage"))
         events.write(new, batch_id)
 
-    run_available(rows, f"{root}/_progress", on_batch, "append")
+    run_available(rows, f"{root}/_progress", reused_batch(on_batch), "append")
 
 
 def new_partner_events_result(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +109,7 @@ def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str) ->
         state = collapsed.latest(["vintage", *KEYS, "grad_count"]).join(touched, list(KEYS), "left_semi")
         changes.write(first_appearance_collapsed(state, date_parts=False), batch_id)
 
-    run_available(agg, f"{root}/_progress", on_batch, "update")
+    run_available(agg, f"{root}/_progress", reused_batch(on_batch), "update")
 
 
 def first_appearance_result(spark: SparkSession, root: str) -> DataFrame:

@@ -17,12 +17,11 @@ its header are present - and a replayed batch rewrites its own folders only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintagekit.plans.history_store import INGEST_COLUMNS
 from vintagekit.sources import csv_lines as C
-from vintagekit.streaming.batch_sink import BatchFolders, run_available
+from vintagekit.streaming.batch_sink import BatchFolders, reused_batch, run_available
 
 _S = T.StringType()
 HEADER_SCHEMA = T.StructType([T.StructField("source_file", _S), T.StructField("header", T.ArrayType(_S))])
@@ -58,7 +57,7 @@ def release_ingest_stream(spark: SparkSession, lines: DataFrame, root: str) -> N
         parked = C.body_lines(tokens).join(known.select("source_file"), "source_file", "left_anti")
         waiting.write(parked.select("source_file", "line_no", "line"), batch_id)
 
-    run_available(lines, f"{root}/_progress", on_batch, "append")
+    run_available(lines, f"{root}/_progress", reused_batch(on_batch), "append")
 
 
 def release_ingest_result(spark: SparkSession, root: str) -> DataFrame:
