@@ -396,3 +396,43 @@ def state_degree_subtotals_job(spark: SparkSession, tables_dir: str) -> DataFram
         sum_clamped_agg("grad_count").alias("grad_count"),
         F.count_distinct("opeid").alias("n_institutions"),
     )
+
+
+# --- coverage ---------------------------------------------------------------------
+
+MAP_COVERAGE_SQL = f"""
+WITH fa AS ({FIRST_APPEARANCE_ROWS_SQL}), xw AS ({CLEAN_CROSSWALK_SQL}), loc AS ({ONE_LOCATION_SQL}),
+t AS (
+  SELECT {DATE_RELEASE_SQL.replace("vintage", "fa.vintage")} AS date_release, fa.institution,
+         CASE WHEN xw.unitid IS NULL THEN 'crosswalk' WHEN loc.name IS NULL THEN 'location' ELSE 'map' END AS stage
+  FROM fa LEFT JOIN xw ON fa.institution = xw.opeid LEFT JOIN loc ON xw.unitid = loc.UNITID)
+SELECT date_release, count(*) AS n_rows,
+       count(*) FILTER (WHERE stage = 'map') AS n_on_map,
+       count(*) FILTER (WHERE stage = 'crosswalk') AS n_lost_crosswalk,
+       count(*) FILTER (WHERE stage = 'location') AS n_lost_location,
+       count(DISTINCT institution) FILTER (WHERE stage = 'map') AS n_institutions_on_map
+FROM t GROUP BY date_release
+"""
+
+
+def map_coverage(history: DataFrame, crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per release date: first-appearance rows, and how many reach the map or are
+    lost at the crosswalk or at the location lookup."""
+    first = first_appearance_rows(history)
+    with_id = lookup(first, clean_crosswalk(crosswalk), "institution", "opeid", "left")
+    located = lookup(with_id, one_location_per_key(locations), "unitid", "UNITID", "left")
+    stage = (F.when(F.col("unitid").isNull(), F.lit("crosswalk"))
+             .when(F.col("name").isNull(), F.lit("location")).otherwise(F.lit("map")))
+    t = located.withColumn("_stage", stage)
+    return t.groupBy("date_release").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("_stage") == "map", F.lit(1))).alias("n_on_map"),
+        F.count(F.when(F.col("_stage") == "crosswalk", F.lit(1))).alias("n_lost_crosswalk"),
+        F.count(F.when(F.col("_stage") == "location", F.lit(1))).alias("n_lost_location"),
+        F.count_distinct(F.when(F.col("_stage") == "map", F.col("institution"))).alias("n_institutions_on_map"),
+    )
+
+
+def map_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each release date's first appearances the map can place."""
+    return map_coverage(*_inputs(spark, tables_dir))
