@@ -84,3 +84,19 @@ def test_zero_key_restored_by_later_donor(spark):
     assert store.published().count() == 0
     store.merge(new)
     assert [(r.vintage, r.grad_count) for r in store.published().collect()] == [("R2018Q1", 12)]
+
+
+def test_ingest_keeps_rows_quarantine_and_counts(spark, sf001):
+    from vintagekit.plans.ingest_jobs import ingest_release_files
+
+    lines = read_table(spark, sf001, "release_lines")
+    root = fresh_dir(spark, "ingest-test")
+    rows = ingest_release_files(lines, root)
+    recs = C.records(C.tokenize(lines))
+    assert rows.count() == C.accepted(recs).count()
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    counts = {r.source_file: (r.n_accepted, r.n_rejected) for r in spark.read.parquet(f"{root}/file_counts").collect()}
+    assert quarantine.count() == sum(v[1] for v in counts.values())
+    assert rows.count() == sum(v[0] for v in counts.values())
+    assert {r.vintage for r in rows.select("vintage").distinct().collect()} == \
+        {r.vintage for r in C.wide_rows(recs, ["institution"]).select("vintage").distinct().collect()}
