@@ -94,3 +94,18 @@ def test_name_suggestions_held_out_accuracy(spark, data_root):
                             read_table(spark, tables, "school_locations")).first()
     assert r.n_known > 100
     assert r.n_correct / r.n_known >= 0.9
+
+
+def test_long_chain_and_star_components(spark):
+    from vintagekit.operators.graph import components
+
+    # Made-up graph: a 40-node chain in shuffled id order, a star, and a lone node.
+    chain = [(f"c{(i * 7) % 40:02d}", f"c{((i + 1) * 7) % 40:02d}") for i in range(39)]
+    star = [("s00", f"s{i:02d}") for i in range(1, 15)]
+    edges = spark.createDataFrame(chain + star, "a string, b string")
+    nodes = spark.createDataFrame([(n,) for e in chain + star for n in e] + [("z",)], "node string")
+    got = dict(components(edges, nodes).collect())
+    chain_nodes = {n for e in chain for n in e}
+    assert {got[n] for n in chain_nodes} == {min(chain_nodes)}
+    assert {got[n] for e in star for n in e} == {"s00"}
+    assert got["z"] == "z"

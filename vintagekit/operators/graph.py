@@ -1,14 +1,23 @@
-"""Connected components of a bipartite id graph, by iterative min-label propagation.
-
-Nodes are left ids (institution ids) and right ids (location ids); an edge links
-the two ids of one crosswalk row.  Each left node starts labelled with itself;
-every round, each right node takes the smallest label among its left
-neighbours and each left node the smallest label among its right neighbours
-(or keeps its own).  Labels only decrease, so the loop ends when a round
-changes nothing, after at most the component diameter rounds.  Each round is
-two joins and two map-side combined aggregates; the label table is
-checkpointed to the session's shared checkpoint folder every round so lineage
-and plan size stay flat however many rounds the graph needs.
+"""Connected components of an id graph with the large-star / small-star method.
+
+Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
+alternate two rewiring steps over an undirected edge list until it stops
+changing; every node then points straight at the smallest node of its
+component.  Both steps emit one edge per neighbour of a node (never pairs
+within a group), and the number of rounds grows with the logarithm of the
+component size rather than with its diameter, so long chains of linked ids do
+not mean long loops.
+
+* large-star: each node ``u`` links every larger neighbour to the smallest node
+  among ``u`` and its neighbours;
+* small-star: each node ``u`` links every smaller-or-equal neighbour, and ``u``
+  itself, to the smallest of them.
+
+The per-node minimum is a map-side combined aggregate, so a node linked to a
+large share of all nodes is reduced before the shuffle.  The edge list is
+checkpointed to the session's shared checkpoint folder every round, keeping
+lineage and plan size flat.  Node ids must be comparable text; callers prefix
+them by kind so ids of different kinds never collide.
 """
 
 from __future__ import annotations
@@ -17,31 +26,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Component label (smallest left id) of every left and right node.
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = _undirected(edges)
+    mins = both.groupBy("a").agg(F.min("b").alias("_m"))
+    joined = both.join(mins, "a")
+    m = F.least(F.col("a"), F.col("_m"))
+    return joined.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), m.alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Orient every edge from its larger to its smaller end.
+    directed = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    mins = directed.groupBy("a").agg(F.min("b").alias("_m"))
+    joined = directed.join(mins, "a")
+    to_min = joined.select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    self_link = mins.select("a", F.col("_m").alias("b"))
+    return to_min.unionByName(self_link).filter(F.col("a") != F.col("b")).distinct()
 
-    ``edges`` has columns ``left, right``; ``left_nodes`` has ``left`` and lists
-    every left node, linked or not.  Returns ``(left_labels, right_labels)`` with
-    columns ``(left, label)`` and ``(right, label)``.
+
+def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node: the smallest node of its component.
+
+    ``edges`` has columns ``a, b``; ``nodes`` has ``node`` and lists every node,
+    including those without edges (they are their own component).
     """
-    edges = edges.select("left", "right").distinct().checkpoint()
-    labels = left_nodes.select("left").distinct().withColumn("label", F.col("left")).checkpoint()
+    current = edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct().checkpoint()
     while True:
-        right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        pulled = edges.join(right.withColumnRenamed("label", "_rl"), "right").groupBy("left").agg(
-            F.min("_rl").alias("_rl"))
-        updated = labels.join(pulled, "left", "left").select(
-            "left",
-            F.when(F.col("_rl").isNotNull() & (F.col("_rl") < F.col("label")), F.col("_rl"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("_rl").isNotNull() & (F.col("_rl") < F.col("label"))).alias("_changed"),
-        ).checkpoint()
-        if updated.filter("_changed").isEmpty():
-            labels = updated.drop("_changed")
+        large = _large_star(current)
+        nxt = _small_star(large).checkpoint()
+        changed = nxt.exceptAll(current).union(current.exceptAll(nxt))
+        if changed.isEmpty():
             break
-        labels = updated.drop("_changed")
-    right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-    return labels, right
+        current = nxt
+    # Converged: every edge points a node at its component's smallest node.
+    star = current.groupBy("a").agg(F.min("b").alias("label"))
+    labels = nodes.select("node").distinct().join(star, nodes["node"] == star["a"], "left")
+    return labels.select("node", F.least(F.coalesce(F.col("label"), F.col("node")), F.col("node")).alias("label"))
+
+
+def bipartite_components(edges: DataFrame, left_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Components of a two-kind graph, labelled by their smallest left id.
+
+    ``edges`` has ``left, right``; ``left_nodes`` lists every left node (``left``).
+    Left ids sort before right ids after prefixing, so the smallest node of any
+    component holding a left node is its smallest left id.
+    Returns ``(left_labels, right_labels)`` as ``(left, label)`` and ``(right, label)``.
+    """
+    e = edges.select(F.concat(F.lit("0"), "left").alias("a"), F.concat(F.lit("1"), "right").alias("b"))
+    nodes = left_nodes.select(F.concat(F.lit("0"), "left").alias("node")).unionByName(
+        e.select(F.col("b").alias("node")))
+    lab = components(e, nodes)
+    unprefixed = lab.select(F.col("node").substr(F.lit(1), F.lit(1)).alias("_kind"),
+                            F.expr("substring(node, 2)").alias("_id"),
+                            F.expr("substring(label, 2)").alias("label"))
+    left = unprefixed.filter(F.col("_kind") == "0").select(F.col("_id").alias("left"), "label")
+    right = unprefixed.filter(F.col("_kind") == "1").select(F.col("_id").alias("right"), "label")
+    return left, right
 
 
 def component_table(left_labels: DataFrame, right_labels: DataFrame,
