@@ -71,3 +71,22 @@ def test_history_streams_restart_equal_batch(spark, sf001):
     want = rows.groupBy("vintage", HS.utc_date(F.col("ingested_at")).alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("institution").alias("i"))
     assert per == {(r.vintage, r.d): (r.n, r.i) for r in want.collect()}
+
+
+def test_compaction_keeps_latest_values(spark):
+    from pyspark.sql import types as T
+
+    from vintagekit.streaming.batch_sink import BatchFolders
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    folders = BatchFolders(spark, fresh_dir(spark, "compact-test"), "state", schema)
+    # Made-up updates: key a changes twice, b once, c appears after the snapshot.
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("a", 3)]]
+    for i, rows in enumerate(batches[:2]):
+        folders.write(spark.createDataFrame(rows, schema), i)
+    before = dict(folders.latest(["k"]).collect())
+    folders.compact(["k"], 1)
+    assert dict(folders.latest(["k"]).collect()) == before == {"a": 2, "b": 1}
+    for i, rows in enumerate(batches[2:], start=2):
+        folders.write(spark.createDataFrame(rows, schema), i)
+    assert dict(folders.latest(["k"]).collect()) == {"a": 3, "b": 1, "c": 5}

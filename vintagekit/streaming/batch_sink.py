@@ -47,10 +47,38 @@ class BatchFolders:
             return self.spark.createDataFrame([], schema)
         return df if before is None else df.filter(F.col("batch") < before)
 
+    def _snapshots(self) -> DataFrame:
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("upto", T.LongType())])
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}_snapshot")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row written by the highest batch id."""
+        """Per key, the row written by the highest batch id.
+
+        Reads the newest snapshot (see ``compact``) plus the batch folders after
+        it, so the work does not grow with the number of batches.
+        """
+        snaps = self._snapshots()
+        row = snaps.select(F.max("upto").alias("u")).first()
+        upto = row["u"] if row is not None else None
+        rows = self.read()
+        if upto is not None:
+            base = snaps.filter(F.col("upto") == upto).drop("upto").withColumn("batch", F.lit(upto))
+            rows = base.unionByName(rows.filter(F.col("batch") > upto))
         w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-        return self.read().withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch")
+        return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch")
+
+    def compact(self, keys: Sequence[str], batch_id: int) -> None:
+        """Write the latest value per key up to ``batch_id`` as a snapshot.
+
+        Written to its own ``upto=<batch_id>`` folder with overwrite, so a
+        replayed batch rewrites the same snapshot; older snapshots and folders
+        stay readable but are no longer scanned.
+        """
+        snap = self.latest(keys).select(*[f.name for f in self.schema.fields])
+        snap.write.mode("overwrite").parquet(f"{self.path}_snapshot/upto={batch_id}")
 
 
 def reused_batch(on_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

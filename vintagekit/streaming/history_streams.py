@@ -20,6 +20,8 @@ from vintagekit.operators.relational import TOTAL_ROW_CODES, keep_codes
 from vintagekit.streaming.batch_sink import BatchFolders, reused_batch, run_available
 
 _S, _L, _TS = T.StringType(), T.LongType(), T.TimestampType()
+# Every this many micro-batches, a stream's latest-value state is compacted.
+COMPACT_EVERY = 3
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -41,7 +43,14 @@ def rows_per_release_stream(spark: SparkSession, rows: DataFrame, root: str) ->
     folders = BatchFolders(spark, root, "per_institution", ROWS_PER_DAY_SCHEMA)
     agg = rows.groupBy("vintage", utc_date(F.col("ingested_at")).alias("ingest_date"), "institution").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    run_available(agg, f"{root}/_progress", lambda df, bid: folders.write(df, bid), "update")
+    keys = ["vintage", "ingest_date", "institution"]
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        folders.write(df, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            folders.compact(keys, batch_id)
+
+    run_available(agg, f"{root}/_progress", on_batch, "update")
 
 
 def rows_per_release_result(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +112,15 @@ def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str) ->
     counts = total_counts_long(rows)
     agg = counts.groupBy("vintage", *KEYS, "grad_count").agg(F.count(F.lit(1)).alias("_n"))
 
+    state_keys = ["vintage", *KEYS, "grad_count"]
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
         collapsed.write(df, batch_id)
         touched = df.select(*KEYS).distinct()
-        state = collapsed.latest(["vintage", *KEYS, "grad_count"]).join(touched, list(KEYS), "left_semi")
+        state = collapsed.latest(state_keys).join(touched, list(KEYS), "left_semi")
         changes.write(first_appearance_collapsed(state, date_parts=False), batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            collapsed.compact(state_keys, batch_id)
 
     run_available(agg, f"{root}/_progress", reused_batch(on_batch), "update")
 
@@ -132,7 +145,13 @@ def landed_file_watch_stream(spark: SparkSession, files: DataFrame, root: str) -
                       F.col("modified_at").alias("t"))
     agg = complete.groupBy("file_name").agg(F.min(latest).alias("_l"), F.count(F.lit(1)).alias("n_copies"))
     out = agg.select("file_name", F.col("_l.p").alias("path"), F.col("_l.t").alias("modified_at"), "n_copies")
-    run_available(out, f"{root}/_progress", lambda df, bid: folders.write(df, bid), "update")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        folders.write(df, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            folders.compact(["file_name"], batch_id)
+
+    run_available(out, f"{root}/_progress", on_batch, "update")
 
 
 def landed_file_watch_result(spark: SparkSession, root: str) -> DataFrame:
