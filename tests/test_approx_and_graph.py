@@ -109,3 +109,46 @@ def test_long_chain_and_star_components(spark):
     assert {got[n] for n in chain_nodes} == {min(chain_nodes)}
     assert {got[n] for e in star for n in e} == {"s00"}
     assert got["z"] == "z"
+
+
+def test_name_suggestions_match_brute_force(spark):
+    from vintagekit.operators.name_match import suggest_locations
+
+    # Made-up locations: same names in one state, taken and free, campus suffixes.
+    locs = [("900001", "Maple College", "06"), ("900002", "Maple College", "06"), ("900003", "Maple College", "48"),
+            ("900004", "Oak Institute, North Campus", "12"), ("900005", "Oak Institute", "12"),
+            ("900006", "Élan University", "36"), ("900007", "Elan University", "36")]
+    known = [("01000100", "900001"), ("01000200", "900005")]
+    unmatched = [("01000101", "Maple College "), ("02000100", "maple college"), ("01000201", "Oak Institute, South"),
+                 ("03000100", "Elan University"), ("04000100", "Unknown School")]
+    got = {r.opeid: (r.suggested_unitid, r.score) for r in suggest_locations(
+        spark.createDataFrame([(o, n.strip()) for o, n in unmatched], "opeid string, instnm string"),
+        spark.createDataFrame(known, "opeid string, unitid string"),
+        spark.createDataFrame(locs, "UNITID string, NAME string, STFIP string")).collect()}
+
+    import re
+    import unicodedata
+
+    def key(s):
+        s = unicodedata.normalize("NFKD", s.lower()).encode("ascii", "ignore").decode()
+        return re.sub(r"[^a-z0-9]+", " ", s).strip()
+
+    def base(s):
+        return key(re.split(r",| - ", s)[0])
+
+    st = {u: s for u, _, s in locs}
+    fam = {(o[:6], st[u]) for o, u in known}
+    taken = {u for _, u in known}
+    want = {}
+    for o, n in unmatched:
+        n = n.strip()
+        best = None
+        for u, name, s in locs:
+            for method, k_u, k_l, w in (("name", key(n), key(name), 2), ("base_name", base(n), base(name), 1)):
+                if k_u and k_u == k_l:
+                    score = w + ((o[:6], s) in fam) - (u in taken)
+                    cand = (-score, u)
+                    best = cand if best is None or cand < best else best
+        if best is not None:
+            want[o] = (best[1], -best[0])
+    assert got == want

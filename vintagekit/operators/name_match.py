@@ -13,9 +13,10 @@ What is learned from known crosswalk matches:
 * taken locations - a location already matched to another institution is less
   likely to be the answer, so it scores lower.
 
-Candidates are joined on the name key after reducing locations to one
-(smallest) id per (key, state), so a popular name yields at most one candidate
-per state - the join never grows with how many locations share a name.
+Candidates are joined on the name key after reducing locations to the smallest
+id per (key, state, taken or not) - exact, since only that id of its class can
+win - so a popular name yields at most two candidates per state and the join
+never grows with how many locations share a name.
 """
 
 from __future__ import annotations
@@ -41,8 +42,14 @@ def base_name_key(name: Column) -> Column:
 
 
 def _location_candidates(locations: DataFrame, key: Column, method: str) -> DataFrame:
-    keyed = locations.select(key.alias("_key"), "UNITID", "NAME", "STFIP").filter(F.col("_key") != "")
-    best = keyed.groupBy("_key", "STFIP").agg(F.min(F.struct("UNITID", "NAME")).alias("_loc"))
+    """Candidate locations per (name key, state, taken or not): the smallest id.
+
+    A suggestion's score depends only on the method, the state and whether the
+    location is taken, and ties go to the smallest id, so within each such
+    class only its smallest id can ever win: the reduction is exact.
+    """
+    keyed = locations.select(key.alias("_key"), "UNITID", "NAME", "STFIP", "_is_taken").filter(F.col("_key") != "")
+    best = keyed.groupBy("_key", "STFIP", "_is_taken").agg(F.min(F.struct("UNITID", "NAME")).alias("_loc"))
     return best.select("_key", F.col("STFIP").alias("cand_st"), F.col("_loc.UNITID").alias("cand_unitid"),
                        F.col("_loc.NAME").alias("cand_name"), F.lit(method).alias("method"))
 
@@ -65,8 +72,10 @@ def suggest_locations(unmatched: DataFrame, known: DataFrame, locations: DataFra
     family_states = matched.groupBy("_family", F.col("_st").alias("_fam_st")).agg(
         F.count_distinct("opeid").alias("_fam_n"))
     taken = matched.groupBy(F.col("unitid").alias("_taken")).agg(F.count_distinct("opeid").alias("_taken_n"))
-    cands = _location_candidates(locations, name_key(F.col("NAME")), "name").unionByName(
-        _location_candidates(locations, base_name_key(F.col("NAME")), "base_name"))
+    locs = locations.join(taken.select(F.col("_taken").alias("UNITID"), F.lit(True).alias("_is_taken")),
+                          "UNITID", "left").withColumn("_is_taken", F.coalesce("_is_taken", F.lit(False)))
+    cands = _location_candidates(locs, name_key(F.col("NAME")), "name").unionByName(
+        _location_candidates(locs, base_name_key(F.col("NAME")), "base_name"))
     u = unmatched.select(
         "opeid", "instnm", "self_unitid", F.substring("opeid", 1, 6).alias("_family"),
         F.explode(F.array(
@@ -77,6 +86,15 @@ def suggest_locations(unmatched: DataFrame, known: DataFrame, locations: DataFra
     u = u.join(loc_st.select(F.col("_loc_id").alias("self_unitid"), F.col("_st").alias("_self_st")),
                "self_unitid", "left")
     pairs = u.join(cands, ["_key", "method"])
+    # A held-out institution's own match stops being "taken" once its own use is
+    # left out, which can change its class; add it as a candidate explicitly.
+    own = locations.select(F.col("UNITID").alias("self_unitid"), F.col("UNITID").alias("cand_unitid"),
+                           F.col("NAME").alias("cand_name"), F.col("STFIP").alias("cand_st"),
+                           name_key(F.col("NAME")).alias("_nk"), base_name_key(F.col("NAME")).alias("_bk"))
+    own_pairs = u.join(own, "self_unitid").filter(
+        ((F.col("method") == "name") & (F.col("_key") == F.col("_nk")))
+        | ((F.col("method") == "base_name") & (F.col("_key") == F.col("_bk")))).drop("_nk", "_bk")
+    pairs = pairs.unionByName(own_pairs).dropDuplicates(["opeid", "method", "cand_unitid"])
     pairs = pairs.join(family_states, (pairs["_family"] == family_states["_family"])
                        & (pairs["cand_st"] == family_states["_fam_st"]), "left").drop(family_states["_family"])
     pairs = pairs.join(taken, pairs["cand_unitid"] == taken["_taken"], "left")
