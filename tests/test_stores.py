@@ -100,3 +100,17 @@ def test_ingest_keeps_rows_quarantine_and_counts(spark, sf001):
     assert rows.count() == sum(v[0] for v in counts.values())
     assert {r.vintage for r in rows.select("vintage").distinct().collect()} == \
         {r.vintage for r in C.wide_rows(recs, ["institution"]).select("vintage").distinct().collect()}
+
+
+def test_refresh_rerun_gives_same_map(spark, sf001):
+    from vintagekit.plans.store_jobs import refresh
+
+    root = fresh_dir(spark, "refresh-test")
+    first = refresh(spark, sf001, f"{root}/store", f"{root}/csv1")
+    rows1 = Counter(tuple(r) for r in first.map_rows.collect())
+    assert first.loaded_files.count() > 0
+    second = refresh(spark, sf001, f"{root}/store", f"{root}/csv2")
+    assert second.loaded_files.count() == 0
+    assert Counter(tuple(r) for r in second.map_rows.collect()) == rows1
+    lines1 = spark.read.text(f"{root}/csv1").count()
+    assert lines1 == sum(rows1.values()) + 1
