@@ -38,3 +38,18 @@ def test_growth_map_reuses_detail_shuffles(spark, sf001):
     plan = _plan(df)
     assert "ReusedExchange" in plan
     assert "EvalPython" not in plan
+
+
+def test_crosswalk_join_reuses_institution_partitioning(spark, sf001):
+    from vintagekit.plans.growth_map import crosswalk_ids, first_appearance_rows
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = crosswalk_ids(first_appearance_rows(read_table(spark, sf001, "release_rows")),
+                           read_table(spark, sf001, "crosswalk_rows"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    # history side: collapse exchange + one exchange on institution; dimension side: one.
+    assert plan.count("Exchange hashpartitioning") == 3

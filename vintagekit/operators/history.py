@@ -184,7 +184,15 @@ def first_appearance_collapsed(
     n_col: str = "_n",
     date_parts: bool = True,
 ) -> DataFrame:
-    """First appearance from rows already collapsed to ``(key, version, measure, n)``."""
+    """First appearance from rows already collapsed to ``(key, version, measure, n)``.
+
+    The collapsed rows are hash-partitioned on the first key alone (the
+    institution): that satisfies the per-key window, and a later join on the
+    institution (the crosswalk lookup) reuses the partitioning instead of
+    shuffling the rows again.  Collapsed rows per institution are bounded by
+    its degree levels, releases and distinct counts, so this stays skew-safe.
+    """
+    collapsed = collapsed.repartition(keys[0])
     w = Window.partitionBy(*keys)
     nonzero = F.col(measure) != 0
     donor = F.struct(F.col(version).alias("v"), F.col(measure).alias("m"))
