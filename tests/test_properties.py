@@ -123,3 +123,32 @@ def test_sorted_positions_are_a_permutation(spark, sf001):
     ordered = sorted(rows, key=lambda r: r.position)
     keys = [tuple("" if v is None else v for v in (r.vintage, r.institution, r.degree_level)) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_hot_key_third_of_rows(spark):
+    """One key holds a third of all rows as exact copies; results stay whole."""
+    import duckdb
+
+    from vintagekit.plans.sql_text import FIRST_APPEARANCE_ROWS_SQL
+
+    n = 60_000
+    # Made-up history built by Spark: ids below n/3 are copies of one hot row.
+    ids = spark.range(n).select(F.col("id"))
+    hot = F.col("id") < n // 3
+    rel = F.concat(F.lit("R"), (2018 + F.col("id") % 4).cast("string"), F.lit("Q"), (1 + F.col("id") % 3).cast("string"))
+    df = ids.select(
+        F.when(hot, F.lit("R2018Q1")).otherwise(rel).alias("vintage"),
+        F.when(hot, F.lit("00444400")).otherwise(F.format_string("%08d", F.col("id") % 997)).alias("institution"),
+        F.when(hot, F.lit("05")).otherwise(F.format_string("%02d", F.col("id") % 5)).alias("degree_level"),
+        F.lit("I").alias("inst_level"), F.lit("0000").alias("grad_cohort"), F.lit("00").alias("cipcode"),
+        F.when(hot, F.lit("5")).otherwise((F.col("id") % 7).cast("string")).alias("y1_ipeds_count"),
+        F.lit("0").alias("y5_ipeds_count"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.lit("1")).alias("y10_ipeds_count"),
+    )
+    got = Counter(tuple(r) for r in first_appearance(total_counts_long(df), date_parts=False)
+                  .select("vintage", "institution", "degree_level", "grad_count").collect())
+    con = duckdb.connect()
+    con.register("release_rows", df.toPandas())
+    want = Counter(tuple(r) for r in con.execute(FIRST_APPEARANCE_ROWS_SQL).fetchall())
+    assert got == want
+    assert got[("R2018Q1", "00444400", "05", 6)] >= n // 3 - n // 33 - 1
