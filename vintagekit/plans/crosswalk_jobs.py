@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vintagekit.operators.graph import bipartite_components, component_table
 from vintagekit.operators.lookup import drop_code
 from vintagekit.operators.name_match import suggest_locations
-from vintagekit.plans.growth_map import NO_MATCH_SOURCE
+from vintagekit.plans.growth_map import NO_MATCH_SOURCE, clean_crosswalk
 from vintagekit.sources.tables import read_table
 
 
@@ -55,8 +55,6 @@ def crosswalk_name_match(history: DataFrame, crosswalk: DataFrame, locations: Da
     no-match rows.  Its name is the smallest crosswalk name listed for it (no-match
     rows carry names too); institutions with no name anywhere cannot be matched.
     """
-    from vintagekit.plans.growth_map import clean_crosswalk
-
     known = clean_crosswalk(crosswalk)
     institutions = history.select(F.col("institution").alias("opeid")).distinct()
     untranslated = institutions.join(known.select("opeid"), "opeid", "left_anti")
@@ -79,8 +77,6 @@ def name_match_accuracy(crosswalk: DataFrame, locations: DataFrame) -> DataFrame
 
     Returns one row: ``n_known, n_suggested, n_correct``.
     """
-    from vintagekit.plans.growth_map import clean_crosswalk
-
     known = clean_crosswalk(crosswalk).filter(F.col("unitid") != "")
     names = crosswalk.groupBy("opeid").agg(F.min(F.trim("instnm")).alias("instnm"))
     hidden = known.join(names, "opeid")

@@ -26,6 +26,8 @@ from vintagekit.operators.margins import (
 from vintagekit.operators.relational import delete_null
 from vintagekit.plans.growth_map import (
     LOCATION_FIELDS,
+    attach_locations,
+    crosswalk_ids,
     NO_MATCH_SOURCE,
     clean_crosswalk,
     first_appearance_rows,
@@ -182,8 +184,6 @@ FROM fa JOIN xw ON fa.institution = xw.opeid
 
 def crosswalk_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First appearances translated to location ids; untranslatable rows dropped."""
-    from vintagekit.plans.growth_map import crosswalk_ids
-
     history, crosswalk, _ = _inputs(spark, tables_dir)
     out = crosswalk_ids(first_appearance_rows(history), crosswalk)
     return out.select("vintage", "institution", "degree_level", "grad_count", "date_release", "unitid")
@@ -197,8 +197,6 @@ WHERE loc.name IS NOT NULL
 
 
 def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from vintagekit.plans.growth_map import attach_locations, crosswalk_ids
-
     history, crosswalk, locations = _inputs(spark, tables_dir)
     return attach_locations(crosswalk_ids(first_appearance_rows(history), crosswalk), locations)
 
