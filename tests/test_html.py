@@ -40,6 +40,9 @@ def test_parse_good_page():
     (NESTED, 2, ["R2018Q1/"]),
     (TBODY, 1, []),
     (NO_HREF, 1, [None, "R2019Q2/"]),
+    ("<table><tr><td><a href>e</a></td><td><A HREF='x/' href='R2020Q1/'>d</A></td></tr></table>", 1, ["", "R2020Q1/"]),
+    ("<TABLE><TR><TD><a href='R2018Q2/'>u</a></TD></TR></TABLE><!-- <table> --><script>'<table>'</script>", 1,
+     ["R2018Q2/"]),
 ])
 def test_parse_dirty_pages(html, n_tables, hrefs):
     got = parse_listing(html)

@@ -62,8 +62,9 @@ class _ListingParser(HTMLParser):
         if tag == "a" and len(self.stack) >= 3:
             td, tr, table = self.stack[-1], self.stack[-2], self.stack[-3]
             if td[0] == "td" and tr[0] == "tr" and table[0] == "table":
-                href = next((v for k, v in attrs if k == "href"), None)
-                self.anchors.append((tr[1], href))
+                # A bare ``href`` is present with an empty value; a repeated one keeps the last.
+                hrefs = [("" if v is None else v) for k, v in attrs if k == "href"]
+                self.anchors.append((tr[1], hrefs[-1] if hrefs else None))
         if tag not in VOID_ELEMENTS:
             self.stack.append((tag, self.next_id))
             self.next_id += 1
