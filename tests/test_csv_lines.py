@@ -36,7 +36,7 @@ def python_parse(rows):
     return cells, ragged
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 def test_matches_python_csv(spark, data_root, scale):
     lines = read_table(spark, os.path.join(data_root, scale), "release_lines")
     expected_cells, expected_ragged = python_parse([tuple(r) for r in lines.collect()])
