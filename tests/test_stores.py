@@ -114,3 +114,20 @@ def test_refresh_rerun_gives_same_map(spark, sf001):
     assert Counter(tuple(r) for r in second.map_rows.collect()) == rows1
     lines1 = spark.read.text(f"{root}/csv1").count()
     assert lines1 == sum(rows1.values()) + 1
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    cols = "vintage string, institution string, degree_level string, inst_level string, grad_cohort string, " \
+           "cipcode string, y1_ipeds_count string, y5_ipeds_count string, y10_ipeds_count string"
+    # Made-up history: many keys first, then a release touching one key only.
+    old = spark.createDataFrame([("R2018Q1", f"{i:08d}", "05", "I", "0000", "00", "1", "0", "0") for i in range(50)],
+                                cols)
+    new = spark.createDataFrame([("R2019Q2", "00000007", "05", "I", "0000", "00", "9", "0", "0")], cols)
+    store = FirstAppearanceStore(spark, fresh_dir(spark, "upsert-buckets"), buckets=8)
+    store.merge(old)
+    before = dict(store.current_versions())
+    store.merge(new)
+    after = dict(store.current_versions())
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    assert store.published().count() == 50

@@ -1,4 +1,4 @@
-"""A stored first-appearance table that new releases are merged into.
+"""A stored first-appearance table that new releases are merged into, by key.
 
 The state per (institution, degree level) is small and is all a merge needs:
 
@@ -8,18 +8,25 @@ The state per (institution, degree level) is small and is all a merge needs:
 * ``donors`` - the smallest ``(vintage, grad_count)`` among non-zero counts,
   i.e. the earliest non-zero release and its smallest count.
 
-Merging a release combines its collapsed total rows with the state: the first
-rows of the smaller release win (equal releases add up), and the donor is the
-smaller of the two.  Work is proportional to the number of keys, never to the
-history.  Each merge writes a new state version and then records the merged
-release labels with that version; the record is the commit, so a stopped merge
-leaves the previous version current, and a release already recorded is skipped.
+Keys are hashed into buckets and the state is stored per bucket.  Merging a
+release reads only the buckets its keys fall in, combines its collapsed total
+rows with them (the first rows of the smaller release win, equal releases add
+up; the donor is the smaller of the two) and writes new versions of just those
+buckets: an update in place by key, as copy-on-write of the touched buckets.
+Work is proportional to the keys in the touched buckets, never to the history.
+
+A merge writes its bucket files under a fresh version id and then appends one
+commit file naming the merged release labels and the bucket versions; the
+commit file is the commit.  A stopped merge leaves the previous versions
+current, and a release already committed is skipped, so merging it twice
+changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +35,31 @@ from pyspark.sql import types as T
 from vintagekit.operators.history import KEYS, total_counts_long, with_release_date
 from vintagekit.operators.relational import delete_zero, expand_multiplicity
 
-MERGED_SCHEMA = T.StructType([
+DEFAULT_BUCKETS = 32
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),       # 'release' or 'bucket'
     T.StructField("vintage", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("version", T.StringType()),
     T.StructField("seq", T.LongType()),
-    T.StructField("merged_at", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+FIRST_ROWS_SCHEMA = T.StructType([
+    T.StructField("vintage", T.StringType()),
+    T.StructField("institution", T.StringType()),
+    T.StructField("degree_level", T.StringType()),
+    T.StructField("grad_count", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+DONORS_SCHEMA = T.StructType([
+    T.StructField("institution", T.StringType()),
+    T.StructField("degree_level", T.StringType()),
+    T.StructField("donor", T.StructType([T.StructField("v", T.StringType()), T.StructField("m", T.LongType())])),
+    T.StructField("version", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 
@@ -58,7 +85,7 @@ def publish(first_rows: DataFrame, donors: DataFrame) -> DataFrame:
     for k in KEYS:
         e = F.col(k).eqNullSafe(F.col(f"_d_{k}"))
         cond = e if cond is None else cond & e
-    j = first_rows.join(d, cond, "left")
+    j = first_rows.select("vintage", *KEYS, "grad_count", "n").join(d, cond, "left")
     filled = F.when(F.col("grad_count") == 0, F.coalesce(F.col("donor.m"), F.col("grad_count"))).otherwise(
         F.col("grad_count"))
     rows = delete_zero(j.withColumn("grad_count", filled).select("vintage", *KEYS, "grad_count", "n"))
@@ -67,68 +94,87 @@ def publish(first_rows: DataFrame, donors: DataFrame) -> DataFrame:
 
 
 class FirstAppearanceStore:
-    """Versioned first-appearance state rooted at ``root``."""
+    """Bucketed, versioned first-appearance state rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.merged_path = f"{self.root}/merged_releases"
+        self.buckets = buckets
+        self.commits_path = f"{self.root}/commits"
 
-    def merged(self) -> DataFrame:
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*KEYS), F.lit(self.buckets)).cast("int")
+
+    def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(MERGED_SCHEMA).parquet(self.merged_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], MERGED_SCHEMA)
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _current(self) -> tuple[str, int] | None:
-        """The committed version with the highest sequence number (one tiny row)."""
-        row = self.merged().orderBy(F.col("seq").desc()).select("version", "seq").head()
-        return None if row is None else (row[0], row[1])
-
-    def state(self) -> tuple[DataFrame, DataFrame] | None:
-        cur = self._current()
-        if cur is None:
-            return None
-        base = f"{self.root}/state/{cur[0]}"
-        return self.spark.read.parquet(f"{base}/first_rows"), self.spark.read.parquet(f"{base}/donors")
+    def merged(self) -> DataFrame:
+        """Release labels merged so far."""
+        return self.commits().filter(F.col("kind") == "release").select("vintage", "version", "seq")
+
+    def current_versions(self, only: list[int] | None = None) -> list[tuple[int, str]]:
+        """(bucket, version) of the newest committed version of each bucket; at most
+        one row per bucket, so the list is small."""
+        c = self.commits().filter(F.col("kind") == "bucket")
+        if only is not None:
+            c = c.filter(F.col("bucket").isin(only))
+        latest = c.groupBy("bucket").agg(F.max(F.struct("seq", "version")).alias("l"))
+        return [(r[0], r[1]) for r in latest.select("bucket", "l.version").collect()]
+
+    def _read(self, kind: str, schema: T.StructType, versions: list[tuple[int, str]]) -> DataFrame:
+        cond = None
+        for b, v in versions:
+            e = (F.col("bucket") == b) & (F.col("version") == v)
+            cond = e if cond is None else cond | e
+        if cond is None:
+            return self.spark.createDataFrame([], schema)
+        # Partition filters on (version, bucket): only those folders are read.
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}").filter(cond)
+
+    def state(self, versions: list[tuple[int, str]] | None = None) -> tuple[DataFrame, DataFrame]:
+        versions = self.current_versions() if versions is None else versions
+        return (self._read("first_rows", FIRST_ROWS_SCHEMA, versions),
+                self._read("donors", DONORS_SCHEMA, versions))
 
     def published(self) -> DataFrame:
         """The current first-appearance table."""
-        st = self.state()
-        if st is None:
-            return self.spark.createDataFrame(
-                [], "vintage string, institution string, degree_level string, grad_count bigint, "
-                    "date_release string")
-        return publish(*st)
+        return publish(*self.state())
 
     def merge(self, history_rows: DataFrame) -> bool:
         """Merge the total rows of releases not merged yet; False when nothing was new."""
-        counts = total_counts_long(history_rows)
-        new_labels = counts.select("vintage").distinct().join(
-            self.merged().select("vintage"), "vintage", "left_anti")
+        # Read by the label check, the bucket list and both writes: keep it for the merge.
+        counts = total_counts_long(history_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        new_labels = counts.select("vintage").distinct().join(self.merged().select("vintage"), "vintage",
+                                                               "left_anti")
         # Release labels are bounded by their R<yyyy>Q<q> format: a short list.
         labels = [r[0] for r in new_labels.collect()]
         if not labels:
+            counts.unpersist()
             return False
-        batch = _collapse(counts.filter(F.col("vintage").isin(labels)))
-        st = self.state()
-        if st is None:
-            first_rows, donors = _first_rows(batch), _donors(batch)
-        else:
-            old_first, old_donors = st
-            first_rows = _first_rows(old_first.unionByName(batch))
-            batch_donors = _donors(batch)
-            donors = old_donors.unionByName(batch_donors).groupBy(*KEYS).agg(F.min("donor").alias("donor"))
-        cur = self._current()
-        seq = 0 if cur is None else cur[1] + 1
+        batch = _collapse(counts.filter(F.col("vintage").isin(labels))).withColumn("bucket", self._bucket())
+        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+        old_first, old_donors = self.state(self.current_versions(touched))
+        cols = ["vintage", *KEYS, "grad_count", "n"]
+        first_rows = _first_rows(old_first.select(*cols).unionByName(batch.select(*cols)))
+        donors = old_donors.select(*KEYS, "donor").unionByName(_donors(batch.select(*cols))).groupBy(*KEYS).agg(
+            F.min("donor").alias("donor"))
         version = uuid.uuid4().hex
-        base = f"{self.root}/state/{version}"
-        first_rows.write.parquet(f"{base}/first_rows")
-        donors.write.parquet(f"{base}/donors")
-        record = self.spark.createDataFrame([(v, version, seq) for v in labels],
-                                            "vintage string, version string, seq long")
-        record.withColumn("merged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-            self.merged_path)
+        # One task, hence one file, per bucket written.
+        for name, df in (("first_rows", first_rows), ("donors", donors)):
+            b = df.withColumn("bucket", self._bucket())
+            b.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{name}/version={version}")
+        last = self.commits().select(F.max("seq")).first()[0]
+        seq = 0 if last is None else last + 1
+        rows = [("release", v, None, version, seq) for v in labels] + \
+               [("bucket", None, b, version, seq) for b in touched]
+        record = self.spark.createDataFrame(rows, "kind string, vintage string, bucket int, version string, seq long")
+        # The commit: one file naming the merged releases and the new bucket versions.
+        record.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+            self.commits_path)
+        counts.unpersist()
         return True
 
 
