@@ -87,3 +87,22 @@ def test_discovery_and_manifest(spark):
     ]
     manifest = release_manifest(found, RELEASE_URL_TEMPLATE, RELEASE_FILE_PATTERN).collect()
     assert sorted(r.default_name for r in manifest) == ["outcomes_all.csv.gz"] * 2
+
+
+def test_release_landing_lag(spark):
+    from datetime import datetime
+
+    from vintagekit.plans.discovery_jobs import release_landing_lag
+
+    # Made-up snapshots and landing-area listing for the test.
+    pages = spark.createDataFrame(
+        [(1, GOOD, datetime(2022, 1, 10)), (2, GOOD, datetime(2022, 3, 1)), (3, NO_TABLE, datetime(2021, 1, 1))],
+        "page_id long, html string, fetched_at timestamp")
+    landed = spark.createDataFrame([
+        ("/l/R2018Q1/outcomes_all_R2018Q1.csv.gz", "outcomes_all_R2018Q1.csv.gz", 10, datetime(2022, 1, 20)),
+        ("/l/retry/outcomes_all_R2018Q1.csv.gz", "outcomes_all_R2018Q1.csv.gz", 12, datetime(2022, 2, 1)),
+        ("/l/R2022Q4/outcomes_all_R2022Q4.csv.gz.part", "outcomes_all_R2022Q4.csv.gz.part", 0, datetime(2022, 1, 1)),
+        ("/l/R2025Q4/outcomes_all_R2025Q4_s0000.csv", "outcomes_all_R2025Q4_s0000.csv", 5, datetime(2025, 11, 1)),
+    ], "path string, file_name string, size_bytes long, modified_at timestamp")
+    got = {r.vintage: (r.n_complete_copies, r.lag_days) for r in release_landing_lag(pages, landed).collect()}
+    assert got == {"R2018Q1": (2, 10), "R2022Q4": (0, None), "R2025Q4": (1, None)}

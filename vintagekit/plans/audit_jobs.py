@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vintagekit.operators.history import COUNT_COLUMNS
 from vintagekit.operators.relational import TOTAL_ROW_CODES
 from vintagekit.plans.growth_map import first_appearance_rows
-from vintagekit.plans.sql_text import TOTAL_ROW_FILTER_SQL
+from vintagekit.functions.release_label import release_year_month
+from vintagekit.plans.sql_text import MONTH_SQL, TOTAL_ROW_FILTER_SQL
 from vintagekit.sources.tables import read_table
 
 DEFAULT_SAMPLE_FRACTION = 0.01
@@ -190,3 +191,44 @@ def stratified_release_sample_job(spark: SparkSession, tables_dir: str) -> DataF
         "y1_ipeds_count", "ingested_at")
     return stratified_release_sample(h)
 
+
+
+# Days after the first day of a release's quarter beyond which a landing counts as late.
+LATE_AFTER_DAYS = 150
+
+INGEST_LATENESS_SQL = f"""
+WITH g AS (
+  SELECT vintage, institution, min(ingested_at) AS landed_at FROM release_rows GROUP BY vintage, institution),
+d AS (
+  SELECT vintage, institution,
+         date_diff('day', make_date(CAST(substr(vintage, 2, 4) AS INTEGER),
+                                    CAST(({MONTH_SQL}) AS INTEGER), 1),
+                   CAST(landed_at AT TIME ZONE 'UTC' AS DATE)) AS days
+  FROM g)
+SELECT vintage, count(*) AS n_groups, count(*) FILTER (WHERE days > {LATE_AFTER_DAYS}) AS n_late_groups,
+       max(days) AS max_days_after_release
+FROM d GROUP BY vintage
+"""
+
+
+def ingest_lateness(history: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per release: institution groups, how many landed more than ``late_after_days``
+    after the release date (first day of its quarter, UTC), and the largest delay.
+
+    Sizes how late a stream must accept rows, and shows which releases had late
+    feeds.  One map-side combined aggregate per (release, institution).
+    """
+    landed = history.groupBy("vintage", "institution").agg(F.min("ingested_at").alias("_landed"))
+    release_date = F.to_date(F.concat(release_year_month("vintage"), F.lit("-01")))
+    landed_date = F.date_from_unix_date(F.floor(F.unix_micros("_landed") / 86_400_000_000).cast("int"))
+    days = F.datediff(landed_date, release_date)
+    return landed.withColumn("_days", days).groupBy("vintage").agg(
+        F.count(F.lit(1)).alias("n_groups"),
+        F.count(F.when(F.col("_days") > late_after_days, F.lit(1))).alias("n_late_groups"),
+        F.max("_days").alias("max_days_after_release"),
+    )
+
+
+def ingest_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release, institution groups that landed long after the release date."""
+    return ingest_lateness(read_table(spark, tables_dir, "release_rows"))

@@ -100,3 +100,34 @@ GROUP BY l.base
 def landed_file_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file name: copies, unfinished downloads, checksums and latest copy."""
     return landed_file_audit(read_table(spark, tables_dir, "landed_files"))
+
+
+def release_landing_lag(pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per release label: when a valid listing page first linked it, when a
+    complete copy of one of its files first landed, copies landed, and the lag
+    in days (NULL when either side is missing).
+
+    Release labels come from the page links and from the label inside landed
+    file names; unfinished downloads are left out.  Listing pages are fetched
+    snapshots, so a negative lag means the file landed before any fetched
+    snapshot listed its release.
+    """
+    fetched = pages.select("page_id", "fetched_at")
+    listed = release_discovery(pages).join(fetched, "page_id").groupBy("vintage").agg(
+        F.min("fetched_at").alias("first_listed_at"))
+    complete = landed.filter((F.col("size_bytes") > 0) & ~F.col("file_name").rlike(r"\.(part|tmp)\z"))
+    label = F.regexp_extract("file_name", r"R[0-9]{4}Q[0-9]", 0)
+    copies = complete.withColumn("vintage", label).filter(F.col("vintage") != "").groupBy("vintage").agg(
+        F.min("modified_at").alias("first_landed_at"), F.count(F.lit(1)).alias("n_complete_copies"))
+    both = listed.join(copies, "vintage", "full_outer")
+    return both.select(
+        "vintage", "first_listed_at", "first_landed_at",
+        F.coalesce("n_complete_copies", F.lit(0)).cast("bigint").alias("n_complete_copies"),
+        F.datediff(F.to_date("first_landed_at"), F.to_date("first_listed_at")).alias("lag_days"),
+    )
+
+
+def release_landing_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after first being listed each release landed."""
+    return release_landing_lag(read_table(spark, tables_dir, "index_pages"),
+                               read_table(spark, tables_dir, "landed_files"))
