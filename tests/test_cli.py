@@ -15,3 +15,15 @@ def test_query_and_map_commands(spark, sf001, capsys):
     assert main(["map", sf001, f"{out}/map_csv"]) == 0
     header = spark.read.text(f"{out}/map_csv").filter("value LIKE 'opeid,%'").count()
     assert header == 1
+
+
+def test_stream_command_processes_landing(spark, sf001):
+    from vintagekit.sources.tables import read_table
+    from vintagekit.streaming import history_streams as HS
+
+    landing = fresh_dir(spark, "cli-landing")
+    read_table(spark, sf001, "release_rows").write.parquet(landing)
+    root = fresh_dir(spark, "cli-stream")
+    assert main(["stream", "rows_per_release", landing, root]) == 0
+    got = HS.rows_per_release_result(spark, root)
+    assert got.agg({"n_rows": "sum"}).first()[0] == read_table(spark, sf001, "release_rows").count()

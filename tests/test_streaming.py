@@ -90,3 +90,18 @@ def test_compaction_keeps_latest_values(spark):
     for i, rows in enumerate(batches[2:], start=2):
         folders.write(spark.createDataFrame(rows, schema), i)
     assert dict(folders.latest(["k"]).collect()) == {"a": 3, "b": 1, "c": 5}
+
+
+def test_continuous_trigger_runs_until_stopped(spark, sf001):
+    rows = read_table(spark, sf001, "release_rows")
+    folder = fresh_dir(spark, "rows-continuous")
+    rows.write.parquet(folder)
+    root = fresh_dir(spark, "continuous")
+    q = HS.rows_per_release_stream(spark, _stream(spark, folder, rows.schema), root, processing_time="1 second")
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    total = HS.rows_per_release_result(spark, root).agg(F.sum("n_rows")).first()[0]
+    assert total == rows.count()

@@ -8,6 +8,11 @@ Commands:
   history kept under STORE (once), rebuild the map and write it to OUTPUT.
 * ``query NAME TABLES [--out DIR]`` - run one named job; show its first rows, or
   write it as Parquet to DIR.
+* ``stream KIND LANDING ROOT [--every INTERVAL]`` - run a stream over the Parquet
+  files landing in LANDING (history rows for ``first_appearance``,
+  ``new_partners``, ``rows_per_release``; release lines for ``ingest``; the
+  landing listing for ``landed_files``), keeping state and results under ROOT.
+  Without ``--every`` it processes what is there and stops.
 
 The session comes from ``SparkSession.builder`` (spark-submit settings apply);
 jobs that keep state need ``spark.checkpoint.dir`` to name a shared folder.
@@ -40,6 +45,19 @@ def _jobs() -> dict:
     return out
 
 
+def _streams() -> dict:
+    from vintagekit.streaming import history_streams as HS
+    from vintagekit.streaming.ingest_stream import release_ingest_stream
+
+    return {
+        "first_appearance": HS.first_appearance_stream,
+        "new_partners": HS.new_partner_events_stream,
+        "rows_per_release": HS.rows_per_release_stream,
+        "landed_files": HS.landed_file_watch_stream,
+        "ingest": release_ingest_stream,
+    }
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="vintagekit")
     sub = p.add_subparsers(dest="command", required=True)
@@ -56,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("tables")
     q.add_argument("--out")
+    st = sub.add_parser("stream")
+    st.add_argument("kind", choices=sorted(_streams()))
+    st.add_argument("landing")
+    st.add_argument("root")
+    st.add_argument("--every")
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"vintagekit-{args.command}").getOrCreate()
@@ -69,6 +92,12 @@ def main(argv: list[str] | None = None) -> int:
         res = refresh(spark, args.tables, args.store, args.output)
         res.loaded_files.show(truncate=False)
         res.pending_releases.show(truncate=False)
+    elif args.command == "stream":
+        schema = spark.read.parquet(args.landing).schema
+        source = spark.readStream.schema(schema).parquet(args.landing)
+        query = _streams()[args.kind](spark, source, args.root, args.every)
+        if args.every:
+            query.awaitTermination()
     else:
         jobs = _jobs()
         if args.name not in jobs:

@@ -98,13 +98,19 @@ def reused_batch(on_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFr
 
 def run_available(stream: DataFrame, checkpoint: str,
                   on_batch: Callable[[DataFrame, int], None],
-                  output_mode: str = "update") -> StreamingQuery:
-    """Process everything available now, batch by batch, then stop.
-
-    Uses the ``availableNow`` trigger (which honours source rate limits such as
-    ``maxFilesPerTrigger``), so a bounded backlog runs as several micro-batches.
+                  output_mode: str = "update", processing_time: str | None = None) -> StreamingQuery:
+    """Run a stream through ``on_batch`` with its progress kept in ``checkpoint``.
+
+    By default everything available now is processed, batch by batch, and the
+    call returns when done (the ``availableNow`` trigger honours source rate
+    limits such as ``maxFilesPerTrigger``).  With ``processing_time`` (for example
+    ``"1 minute"``) the query keeps running on that schedule and is returned at
+    once; stop it with ``query.stop()`` and restart from the same checkpoint.
     """
-    q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(on_batch).trigger(availableNow=True).start())
+    writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(on_batch))
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     return q

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from vintagekit.operators.history import KEYS, first_appearance_collapsed, total_counts_long
 from vintagekit.operators.relational import TOTAL_ROW_CODES, keep_codes
@@ -38,7 +39,8 @@ def utc_date(ts: F.Column) -> F.Column:
 ROWS_PER_DAY_SCHEMA = _schema(("vintage", _S), ("ingest_date", T.DateType()), ("institution", _S), ("n_rows", _L))
 
 
-def rows_per_release_stream(spark: SparkSession, rows: DataFrame, root: str) -> None:
+def rows_per_release_stream(spark: SparkSession, rows: DataFrame, root: str,
+                            processing_time: str | None = None) -> StreamingQuery:
     """Running row counts per (release, landing day, institution), all late rows counted."""
     folders = BatchFolders(spark, root, "per_institution", ROWS_PER_DAY_SCHEMA)
     agg = rows.groupBy("vintage", utc_date(F.col("ingested_at")).alias("ingest_date"), "institution").agg(
@@ -50,7 +52,7 @@ def rows_per_release_stream(spark: SparkSession, rows: DataFrame, root: str) ->
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             folders.compact(keys, batch_id)
 
-    run_available(agg, f"{root}/_progress", on_batch, "update")
+    return run_available(agg, f"{root}/_progress", on_batch, "update", processing_time)
 
 
 def rows_per_release_result(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +69,8 @@ def rows_per_release_result(spark: SparkSession, root: str) -> DataFrame:
 EVENT_SCHEMA = _schema(("institution", _S), ("degree_level", _S), ("first_ingested_at", _TS), ("vintage", _S))
 
 
-def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str) -> None:
+def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str,
+                              processing_time: str | None = None) -> StreamingQuery:
     """Emit one event per (institution, degree level) the first time its total rows arrive.
 
     The event log is the state: a batch emits only keys absent from the events
@@ -84,7 +87,7 @@ def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str) -
             *KEYS, F.col("_f.t").alias("first_ingested_at"), F.col("_f.v").alias("vintage"))
         events.write(new, batch_id)
 
-    run_available(rows, f"{root}/_progress", reused_batch(on_batch), "append")
+    return run_available(rows, f"{root}/_progress", reused_batch(on_batch), "append", processing_time)
 
 
 def new_partner_events_result(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +102,8 @@ PUBLISHED_SCHEMA = _schema(("vintage", _S), ("institution", _S), ("degree_level"
                            ("date_release", _S))
 
 
-def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str) -> None:
+def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str,
+                            processing_time: str | None = None) -> StreamingQuery:
     """Keep first appearances current as history rows arrive, late rows included.
 
     Streaming state: the running copy count of each distinct ``(release, key,
@@ -122,7 +126,7 @@ def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str) ->
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             collapsed.compact(state_keys, batch_id)
 
-    run_available(agg, f"{root}/_progress", reused_batch(on_batch), "update")
+    return run_available(agg, f"{root}/_progress", reused_batch(on_batch), "update", processing_time)
 
 
 def first_appearance_result(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +141,8 @@ def first_appearance_result(spark: SparkSession, root: str) -> DataFrame:
 WATCH_SCHEMA = _schema(("file_name", _S), ("path", _S), ("modified_at", _TS), ("n_copies", _L))
 
 
-def landed_file_watch_stream(spark: SparkSession, files: DataFrame, root: str) -> None:
+def landed_file_watch_stream(spark: SparkSession, files: DataFrame, root: str,
+                             processing_time: str | None = None) -> StreamingQuery:
     """Per file name, the complete copy to load (latest change, ties to the smallest path)."""
     folders = BatchFolders(spark, root, "latest_copy", WATCH_SCHEMA)
     complete = files.filter((F.col("size_bytes") > 0) & ~F.col("file_name").rlike(r"\.(part|tmp)\z"))
@@ -151,7 +156,7 @@ def landed_file_watch_stream(spark: SparkSession, files: DataFrame, root: str) -
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             folders.compact(["file_name"], batch_id)
 
-    run_available(out, f"{root}/_progress", on_batch, "update")
+    return run_available(out, f"{root}/_progress", on_batch, "update", processing_time)
 
 
 def landed_file_watch_result(spark: SparkSession, root: str) -> DataFrame:

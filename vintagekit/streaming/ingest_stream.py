@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from vintagekit.plans.history_store import INGEST_COLUMNS
 from vintagekit.sources import csv_lines as C
@@ -36,8 +37,10 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", _S), T.StructField("line", _S)])
 
 
-def release_ingest_stream(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    """Run the ingest over everything available in the ``lines`` stream."""
+def release_ingest_stream(spark: SparkSession, lines: DataFrame, root: str,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Run the ingest over the ``lines`` stream: everything available now, or
+    continuously every ``processing_time``."""
     headers = BatchFolders(spark, root, "headers", HEADER_SCHEMA)
     waiting = BatchFolders(spark, root, "waiting", LINE_SCHEMA)
     rows = BatchFolders(spark, root, "rows", ROW_SCHEMA)
@@ -57,7 +60,7 @@ def release_ingest_stream(spark: SparkSession, lines: DataFrame, root: str) -> N
         parked = C.body_lines(tokens).join(known.select("source_file"), "source_file", "left_anti")
         waiting.write(parked.select("source_file", "line_no", "line"), batch_id)
 
-    run_available(lines, f"{root}/_progress", reused_batch(on_batch), "append")
+    return run_available(lines, f"{root}/_progress", reused_batch(on_batch), "append", processing_time)
 
 
 def release_ingest_result(spark: SparkSession, root: str) -> DataFrame:
