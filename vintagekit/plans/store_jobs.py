@@ -8,6 +8,7 @@ stored or produced.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,11 @@ def refresh(spark: SparkSession, tables_dir: str, store_root: str, export_path:
     history = store.history(base)
     rows = growth_map(history, read_table(spark, tables_dir, "crosswalk_rows"),
                       read_table(spark, tables_dir, "school_locations"))
+    # The map is computed once, kept as a snapshot next to the history it came
+    # from, and both the export and the returned rows read that snapshot.
+    snapshot = f"{store.root}/map_rows/{uuid.uuid4().hex}"
+    rows.write.parquet(snapshot)
+    rows = spark.read.schema(rows.schema).parquet(snapshot)
     if export_path is not None:
         write_csv(rows, export_path, MAP_COLUMNS)
     return RefreshResult(to_fetch, loaded, rows)
