@@ -152,3 +152,33 @@ def test_hot_key_third_of_rows(spark):
     want = Counter(tuple(r) for r in con.execute(FIRST_APPEARANCE_ROWS_SQL).fetchall())
     assert got == want
     assert got[("R2018Q1", "00444400", "05", 6)] >= n // 3 - n // 33 - 1
+
+
+def test_as_of_last_release_is_the_map(spark, sf001):
+    from vintagekit.plans.map_jobs import growth_map_as_of_job, growth_map_job
+
+    full = Counter(tuple(r) for r in growth_map_job(spark, sf001).collect())
+    assert Counter(tuple(r) for r in growth_map_as_of_job(spark, sf001, as_of="R9999Q4").collect()) == full
+    early = growth_map_as_of_job(spark, sf001, as_of="R2018Q4")
+    assert early.filter(F.col("date_release") > "2018-10").count() == 0
+
+
+def test_subtotal_check_reports_wrong_groups(spark):
+    from vintagekit.operators.margins import margin_sum, subtotal_mismatches
+
+    # Made-up detail rows and subtotals: one right, one wrong, one missing, one doubled.
+    cols = "opeid string, grad_count long, date_release string, degree_level string, name string, st string, " \
+           "lat string, lon string"
+    detail = spark.createDataFrame([
+        ("a", 1, "2020-01", "05", "A", "01", "1", "2"), ("a", 2, "2020-01", "07", "A", "01", "1", "2"),
+        ("b", 5, "2020-04", "05", "B", "02", None, None), ("c", None, "2020-07", "05", "C", "03", "", ""),
+        ("d", 4, "2021-01", "05", "D", "04", "9", "9"),
+    ], cols)
+    good = margin_sum(detail)
+    assert subtotal_mismatches(detail, good).count() == 0
+    bad = good.filter("opeid <> 'b'").unionByName(
+        spark.createDataFrame([("b", "2020-04", "B", "02", None, None, 6), ("d", "2021-01", "D", "04", "9", "9", 4)],
+                              "opeid string, date_release string, name string, st string, lat string, lon string, "
+                              "grad_count long"))
+    got = {(r.opeid, r.n_subtotals, r.subtotal) for r in subtotal_mismatches(detail, bad).collect()}
+    assert got == {("b", 1, 6), ("d", 2, None)}
