@@ -76,3 +76,24 @@ def test_edge_lines(spark):
     assert labels == {"R2026Q1"}
     cat = [(r.position, r.column_name) for r in C.header_catalog(C.tokenize(lines)).orderBy("position").collect()]
     assert cat == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_gzip_files_scan_like_their_lines(spark, tmp_path):
+    import gzip
+
+    from vintagekit.plans.ingest_jobs import scan_csv_files
+
+    # Made-up files: blank lines, a stray CR, a BOM and a ragged row.
+    files = {
+        "a_R2026Q1_s0001.csv": ["\ufeffx,y", "1,2", "", "3,4\r", "5", '"6,7",8'],
+        "b_R2025Q4_s0002.csv": ["y,x", "9,10"] + [f"{i},{i}" for i in range(200)],
+    }
+    rows = []
+    for name, lines in files.items():
+        with gzip.open(tmp_path / f"{name}.gz", "wb") as fh:
+            fh.write("\n".join(lines).encode("utf-8"))
+        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    want = Counter(tuple(r) for r in C.long_cells(C.records(C.tokenize(table))).collect())
+    got = Counter(tuple(r) for r in scan_csv_files(spark, [str(tmp_path / "*.gz")]).collect())
+    assert got == want and len(got) > 0

@@ -182,3 +182,14 @@ def test_subtotal_check_reports_wrong_groups(spark):
                               "grad_count long"))
     got = {(r.opeid, r.n_subtotals, r.subtotal) for r in subtotal_mismatches(detail, bad).collect()}
     assert got == {("b", 1, 6), ("d", 2, None)}
+
+
+def test_lost_rows_plus_placed_rows_equal_first_appearances(spark, sf001):
+    from vintagekit.plans.map_jobs import attach_locations_job, unmatched_key_audit_job
+    from vintagekit.plans.history_jobs import first_appearance_job
+
+    lost = unmatched_key_audit_job(spark, sf001).agg(F.sum("n_rows")).first()[0] or 0
+    placed = attach_locations_job(spark, sf001).count()
+    assert lost + placed == first_appearance_job(spark, sf001).count()
+    per_inst = unmatched_key_audit_job(spark, sf001).groupBy("institution").count()
+    assert per_inst.filter("count > 1").count() == 0
