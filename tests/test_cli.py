@@ -27,3 +27,9 @@ def test_stream_command_processes_landing(spark, sf001):
     assert main(["stream", "rows_per_release", landing, root]) == 0
     got = HS.rows_per_release_result(spark, root)
     assert got.agg({"n_rows": "sum"}).first()[0] == read_table(spark, sf001, "release_rows").count()
+
+
+def test_explain_prints_plan(spark, sf001, capsys):
+    assert main(["explain", "first_appearance", sf001]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out

@@ -8,6 +8,7 @@ Commands:
   history kept under STORE (once), rebuild the map and write it to OUTPUT.
 * ``query NAME TABLES [--out DIR]`` - run one named job; show its first rows, or
   write it as Parquet to DIR.
+* ``explain NAME TABLES`` - print a job's formatted physical plan.
 * ``stream KIND LANDING ROOT [--every INTERVAL]`` - run a stream over the Parquet
   files landing in LANDING (history rows for ``first_appearance``,
   ``new_partners``, ``rows_per_release``; release lines for ``ingest``; the
@@ -74,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("tables")
     q.add_argument("--out")
+    ex = sub.add_parser("explain")
+    ex.add_argument("name")
+    ex.add_argument("tables")
     st = sub.add_parser("stream")
     st.add_argument("kind", choices=sorted(_streams()))
     st.add_argument("landing")
@@ -104,7 +108,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"unknown query {args.name}; known: {', '.join(sorted(jobs))}", file=sys.stderr)
             return 2
         df = jobs[args.name](spark, args.tables)
-        if args.out:
+        if args.command == "explain":
+            df.explain("formatted")
+        elif args.out:
             df.write.parquet(args.out)
         else:
             df.show(20, truncate=False)
