@@ -29,10 +29,15 @@ from vintagekit.operators.lookup import (
 from vintagekit.operators.margins import append_margin, margin_sum
 from vintagekit.operators.relational import delete_null
 
+# Output columns of the map, in order.
 MAP_COLUMNS = ("opeid", "grad_count", "date_release", "degree_level", "name", "st", "lat", "lon")
+# Crosswalk match-method code meaning "no match".
 NO_MATCH_SOURCE = "5"
+# Location fields taken together from one record, and their names on the map.
 LOCATION_FIELDS = ("NAME", "STFIP", "LAT", "LON")
 LOCATION_OUTPUT = ("name", "st", "lat", "lon")
+# Degree-level code of the appended subtotal rows.
+SUBTOTAL_CODE = "00"
 
 
 def clean_crosswalk(crosswalk: DataFrame) -> DataFrame:
@@ -79,4 +84,4 @@ def map_detail_rows(history: DataFrame, crosswalk: DataFrame, locations: DataFra
 def growth_map(history: DataFrame, crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     """Detail rows plus one ``'00'`` subtotal per (opeid, date, name, st, lat, lon)."""
     detail = map_detail_rows(history, crosswalk, locations)
-    return append_margin(detail, margin_sum(detail), "degree_level", "00")
+    return append_margin(detail, margin_sum(detail), "degree_level", SUBTOTAL_CODE)
