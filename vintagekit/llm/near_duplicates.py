@@ -216,6 +216,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                       F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
+                similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near copies of a document with a smaller id.
+
+    Rows that repeat a kept id all stay, and so do rows without an id.
+    """
+    judged = near_duplicates(docs, id_col=id_col, text_col=text_col, words=words, similarity=similarity)
+    copies = judged.where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, docs[id_col].cast("long") == copies["_copy"], "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all stored documents, by shingles of four words."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=4)

@@ -158,7 +158,12 @@ def pack_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, PIECES)
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``pack_documents`` with a checksum in place of their ids."""
+    return pack_documents(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                                       "sequence_id", "offset")
+
+
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all stored documents; the ids of a piece are returned as their checksum."""
-    pieces = pack_documents(read_table(spark, tables_dir, "documents"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """Pack all stored documents."""
+    return packed_pieces(read_table(spark, tables_dir, "documents"))
