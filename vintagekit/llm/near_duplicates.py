@@ -13,8 +13,8 @@ A document is the set of its distinct word shingles, kept as 64-bit fingerprints
    however large a group of copies is.
 4. **Rest.**  Only buckets that still hold several groups go on.  Where few nodes lie
    outside the largest group, each of them is compared with all nodes of other groups;
-   elsewhere everyone is compared with a new centre.  This is repeated with the new
-   groups until a round links nothing.
+   elsewhere everyone is compared with a new centre.  The latter buckets go on with the
+   new groups until a round links nothing.
 
 Links are confirmed on the full sets.  Buckets, pairs and groups stay in DataFrames
 throughout, and what later steps read again is written to the shared folder.
@@ -154,8 +154,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return both.where(100 * shared >= least * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
-def _crossing_pairs(buckets: DataFrame, group: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs ``a < b`` across the groups that meet in a bucket.
+def _crossing_pairs(buckets: DataFrame, group: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a < b`` across the groups that meet in a bucket, and the buckets
+    in which pairs may be left.
 
     Nodes outside a bucket's largest group are its outsiders.  Where they are few, each is
     paired with all nodes of other groups; elsewhere everyone is paired with one centre,
@@ -170,9 +171,11 @@ def _crossing_pairs(buckets: DataFrame, group: DataFrame, turn: int) -> DataFram
     met = stored(named.join(heads, "key"), "open-buckets")
     few = met.where(F.col("outside") <= MOST_OUTSIDERS)
     outsiders = few.where("label != main").select("key", F.col("node").alias("_node"), F.col("label").alias("_other"))
-    crossed = few.join(outsiders, "key").where("label != _other").select("node", "_node")
+    crossed = few.join(outsiders, (few["key"] == outsiders["key"]) & (few["label"] != F.col("_other")) & (
+        (few["label"] == few["main"]) | (few["node"] < F.col("_node")))).select("node", "_node")
     starred = met.where((F.col("outside") > MOST_OUTSIDERS) & (F.col("label") != F.col("_label"))).select("node", "centre")
-    return crossed.union(starred).select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
+    pairs = crossed.union(starred).select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
+    return pairs, met.where(F.col("outside") > MOST_OUTSIDERS).select("key", "node")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -200,7 +203,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     tested, turn = pairs.select("a", "b"), 0
     while True:
         turn += 1
-        crossing = stored(_crossing_pairs(buckets, group, turn).join(tested, ["a", "b"], "left_anti"), "pairs")
+        crossing, buckets = _crossing_pairs(buckets, group, turn)
+        crossing = stored(crossing.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = stored(_confirmed(crossing, sets, similarity), "links")
         if found.isEmpty():
             break
