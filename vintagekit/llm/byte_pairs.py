@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from vintagekit.llm.arrow_rows import slices, texts
 from vintagekit.llm.token_trees import PATTERN, RANKS, read_ranks
-from vintagekit.llm.word_ids import MOST_WORDS, tokenizer_file
+from vintagekit.llm.word_ids import tokenizer_file
 from vintagekit.sources.tables import read_table
 
+#: Distinct words, and distinct pre-tokens, kept by one Python worker.
+MOST_WORDS = 500_000
 SHORT_WORD = 64  # bytes up to which looking at all pairs is fastest
 
 
