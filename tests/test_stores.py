@@ -131,3 +131,18 @@ def test_merge_rewrites_only_touched_buckets(spark):
     changed = [b for b in after if after[b] != before.get(b)]
     assert len(changed) == 1
     assert store.published().count() == 50
+
+
+def test_later_file_of_merged_release_counts(spark):
+    """Two files of one release merged in turn equal the batch result (made-up rows)."""
+    columns = "vintage string, source_file string, institution string, degree_level string, inst_level string, " \
+              "grad_cohort string, cipcode string, y1_ipeds_count string, y5_ipeds_count string, y10_ipeds_count string"
+    row = lambda file, who, n: ("R2025Q4", file, who, "05", "I", "0000", "00", n, "0", "0")
+    first = spark.createDataFrame([row("a.csv", "00000100", "5")], columns)
+    second = spark.createDataFrame([row("b.csv", "00000200", "7"), row("b.csv", "00000100", "6")], columns)
+    store = FirstAppearanceStore(spark, fresh_dir(spark, "upsert-files"))
+    assert store.merge(first) and store.merge(second)
+    want = {("00000100", 5), ("00000100", 6), ("00000200", 7)}
+    assert {(r.institution, r.grad_count) for r in store.published().collect()} == want
+    assert not store.merge(first.union(second))
+    assert store.published().count() == 3

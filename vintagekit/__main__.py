@@ -27,6 +27,10 @@ import sys
 from pyspark.sql import SparkSession
 
 
+#: Files of late releases are read however much older than the newest file they are.
+ANY_AGE = "36500d"
+
+
 def _jobs() -> dict:
     from vintagekit.plans import (
         audit_jobs,
@@ -98,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
         res.pending_releases.show(truncate=False)
     elif args.command == "stream":
         schema = spark.read.parquet(args.landing).schema
-        source = spark.readStream.schema(schema).parquet(args.landing)
+        source = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(args.landing)
         query = _streams()[args.kind](spark, source, args.root, args.every)
         if args.every:
             query.awaitTermination()

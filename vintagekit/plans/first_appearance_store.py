@@ -16,10 +16,10 @@ buckets: an update in place by key, as copy-on-write of the touched buckets.
 Work is proportional to the keys in the touched buckets, never to the history.
 
 A merge writes its bucket files under a fresh version id and then appends one
-commit file naming the merged release labels and the bucket versions; the
-commit file is the commit.  A stopped merge leaves the previous versions
-current, and a release already committed is skipped, so merging it twice
-changes nothing.
+commit file naming the merged files and the bucket versions; the commit file is
+the commit.  A stopped merge leaves the previous versions current.  Files already
+committed are skipped, so merging one twice changes nothing, while further files of
+a known release, however late, still count.
 """
 
 from __future__ import annotations
@@ -27,19 +27,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintagekit.operators.history import KEYS, total_counts_long, with_release_date
 from vintagekit.operators.relational import delete_zero, expand_multiplicity
+from vintagekit.sources.tables import read_or_empty
 
 DEFAULT_BUCKETS = 32
 
 COMMIT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),       # 'release' or 'bucket'
-    T.StructField("vintage", T.StringType()),
+    T.StructField("kind", T.StringType()),       # 'file' or 'bucket'
+    T.StructField("source_file", T.StringType()),
     T.StructField("bucket", T.IntegerType()),
     T.StructField("version", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -106,14 +106,11 @@ class FirstAppearanceStore:
         return F.pmod(F.xxhash64(*KEYS), F.lit(self.buckets)).cast("int")
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return read_or_empty(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def merged(self) -> DataFrame:
-        """Release labels merged so far."""
-        return self.commits().filter(F.col("kind") == "release").select("vintage", "version", "seq")
+        """Release files merged so far."""
+        return self.commits().filter(F.col("kind") == "file").select("source_file", "version", "seq")
 
     def current_versions(self, only: list[int] | None = None) -> list[tuple[int, str]]:
         """(bucket, version) of the newest committed version of each bucket; at most
@@ -144,17 +141,20 @@ class FirstAppearanceStore:
         return publish(*self.state())
 
     def merge(self, history_rows: DataFrame) -> bool:
-        """Merge the total rows of releases not merged yet; False when nothing was new."""
-        # Read by the label check, the bucket list and both writes: keep it for the merge.
-        counts = total_counts_long(history_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        new_labels = counts.select("vintage").distinct().join(self.merged().select("vintage"), "vintage",
-                                                               "left_anti")
-        # Release labels are bounded by their R<yyyy>Q<q> format: a short list.
-        labels = [r[0] for r in new_labels.collect()]
-        if not labels:
-            counts.unpersist()
+        """Merge the total rows of files not merged yet; False when nothing was new.
+
+        A file must be merged whole.  Rows without ``source_file`` count as one file a release.
+        """
+        if "source_file" not in history_rows.columns:
+            history_rows = history_rows.withColumn("source_file", F.col("vintage"))
+        files = history_rows.select("source_file").distinct().join(
+            self.merged().select("source_file"), "source_file", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        if files.isEmpty():
+            files.unpersist()
             return False
-        batch = _collapse(counts.filter(F.col("vintage").isin(labels))).withColumn("bucket", self._bucket())
+        # Read by the bucket list and both writes: keep it for the merge.
+        batch = _collapse(total_counts_long(history_rows.join(files, "source_file", "left_semi"))).withColumn(
+            "bucket", self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
         touched = [r[0] for r in batch.select("bucket").distinct().collect()]
         old_first, old_donors = self.state(self.current_versions(touched))
         cols = ["vintage", *KEYS, "grad_count", "n"]
@@ -168,23 +168,22 @@ class FirstAppearanceStore:
             b.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{name}/version={version}")
         last = self.commits().select(F.max("seq")).first()[0]
         seq = 0 if last is None else last + 1
-        rows = [("release", v, None, version, seq) for v in labels] + \
-               [("bucket", None, b, version, seq) for b in touched]
-        record = self.spark.createDataFrame(rows, "kind string, vintage string, bucket int, version string, seq long")
-        # The commit: one file naming the merged releases and the new bucket versions.
+        record = files.select(F.lit("file").alias("kind"), "source_file", F.lit(None).cast("int").alias("bucket")).union(
+            self.spark.createDataFrame([("bucket", None, b) for b in touched], "kind string, source_file string, bucket int"))
+        record = record.withColumn("version", F.lit(version)).withColumn("seq", F.lit(seq).cast("long"))
+        # The commit: one file naming the merged files and the new bucket versions.
         record.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
             self.commits_path)
-        counts.unpersist()
+        batch.unpersist()
+        files.unpersist()
         return True
 
 
 def first_appearance_upsert(spark: SparkSession, root: str, history: DataFrame,
                             new_rows: DataFrame) -> DataFrame:
-    """Initialise the store from ``history``, merge ``new_rows`` one release at a
-    time in label order, and return the published table."""
+    """Initialise the store from ``history``, merge the files of ``new_rows``, and return
+    the published table."""
     store = FirstAppearanceStore(spark, root)
     store.merge(history)
-    labels = sorted(r[0] for r in new_rows.select("vintage").distinct().collect())
-    for label in labels:
-        store.merge(new_rows.filter(F.col("vintage") == label))
+    store.merge(new_rows)
     return store.published()

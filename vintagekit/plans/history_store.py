@@ -24,14 +24,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintagekit.operators.relational import broadcast_if_small
 from vintagekit.sources import csv_lines as C
-from vintagekit.sources.tables import RELEASE_COLUMNS
+from vintagekit.sources.tables import RELEASE_COLUMNS, read_or_empty
 
 INGEST_COLUMNS = RELEASE_COLUMNS + ("label_institution",)
 HISTORY_COLUMNS = ("vintage", "source_file") + RELEASE_COLUMNS + ("ingested_at", "label_institution")
@@ -81,23 +80,15 @@ class HistoryStore:
 
     def manifest(self) -> DataFrame:
         """Committed files (empty before the first load)."""
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-
-    def committed_batches(self) -> list[str]:
-        """Ids of committed load batches; one per load run, so the list is short."""
-        return [r[0] for r in self.manifest().select("load_batch").distinct().collect()]
+        return read_or_empty(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
     def appended(self) -> DataFrame:
         """Rows of committed batches only (uncommitted leftovers are pruned away)."""
-        batches = self.committed_batches()
-        if not batches:
-            return self._empty_history()
-        # Explicit schema: partition values (release labels, batch ids) stay text.
-        rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        return rows.filter(F.col("load_batch").isin(batches)).select(*HISTORY_COLUMNS)
+        # Explicit schema: partition values (release labels, batch ids) stay text.  The
+        # join filters on the partition column, so Spark prunes folders at run time.
+        rows = read_or_empty(self.spark, self.history_path, HISTORY_SCHEMA)
+        batches = self.manifest().select("load_batch").distinct()
+        return rows.join(batches, "load_batch", "left_semi").select(*HISTORY_COLUMNS)
 
     def history(self, base: DataFrame | None = None) -> DataFrame:
         """Base history (rows landed before this store) plus committed appended rows."""
@@ -112,15 +103,9 @@ class HistoryStore:
 
     def quarantine(self) -> DataFrame:
         """Quarantined lines of committed batches."""
-        batches = self.committed_batches()
-        try:
-            q = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA).drop("load_batch")
-        return q.filter(F.col("load_batch").isin(batches)).drop("load_batch")
-
-    def _empty_history(self) -> DataFrame:
-        return self.spark.createDataFrame([], HISTORY_SCHEMA).drop("load_batch")
+        rows = read_or_empty(self.spark, self.quarantine_path, QUARANTINE_SCHEMA)
+        batches = self.manifest().select("load_batch").distinct()
+        return rows.join(batches, "load_batch", "left_semi").drop("load_batch")
 
     # -- loading -------------------------------------------------------------
 

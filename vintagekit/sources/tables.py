@@ -7,7 +7,9 @@ the Parquet scan through every operator built on top.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RELEASE_COLUMNS = (
     "agg_level", "inst_level", "institution", "degree_level", "cip_level", "cipcode",
@@ -25,3 +27,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazy scan of one stored table."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored Parquet folder, or no rows where nothing has been written yet.
+
+    Only a missing path counts as empty; any other error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -17,12 +17,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vintagekit.sources.tables import read_or_empty
+
 
 class BatchFolders:
     """Per-batch output folders of one named result under ``root``."""
@@ -41,18 +42,12 @@ class BatchFolders:
     def read(self, before: int | None = None) -> DataFrame:
         """All rows with their ``batch`` id; only batches ``< before`` when given."""
         schema = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        df = read_or_empty(self.spark, self.path, schema)
         return df if before is None else df.filter(F.col("batch") < before)
 
     def _snapshots(self) -> DataFrame:
         schema = T.StructType(list(self.schema.fields) + [T.StructField("upto", T.LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}_snapshot")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.path}_snapshot", schema)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Per key, the row written by the highest batch id.

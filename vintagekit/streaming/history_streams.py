@@ -73,17 +73,19 @@ def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str,
                               processing_time: str | None = None) -> StreamingQuery:
     """Emit one event per (institution, degree level) the first time its total rows arrive.
 
-    The event log is the state: a batch emits only keys absent from the events
-    of earlier batches, so a replayed batch rewrites the same events and later
-    arrivals emit nothing.
+    The event log is the state.  A batch adds keys that earlier batches don't have, and
+    keys whose rows landed before the time known so far, as files may arrive out of
+    order; ``new_partner_events_result`` takes the earliest of each key.  A replayed
+    batch rewrites the same rows.
     """
     events = BatchFolders(spark, root, "events", EVENT_SCHEMA)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         first = F.struct(F.col("ingested_at").alias("t"), F.col("vintage").alias("v"))
         cand = keep_codes(df, TOTAL_ROW_CODES).groupBy(*KEYS).agg(F.min(first).alias("_f"))
-        seen = events.read(before=batch_id).select(*KEYS)
-        new = cand.join(seen, list(KEYS), "left_anti").select(
+        known = F.struct(F.col("first_ingested_at").alias("t"), F.col("vintage").alias("v"))
+        seen = events.read(before=batch_id).groupBy(*KEYS).agg(F.min(known).alias("_seen"))
+        new = cand.join(seen, list(KEYS), "left").where("_seen is null or _f < _seen").select(
             *KEYS, F.col("_f.t").alias("first_ingested_at"), F.col("_f.v").alias("vintage"))
         events.write(new, batch_id)
 
@@ -91,7 +93,11 @@ def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str,
 
 
 def new_partner_events_result(spark: SparkSession, root: str) -> DataFrame:
-    return BatchFolders(spark, root, "events", EVENT_SCHEMA).read().drop("batch")
+    """One event per key: when its first total row landed, and of which release."""
+    first = F.struct(F.col("first_ingested_at").alias("t"), F.col("vintage").alias("v"))
+    log = BatchFolders(spark, root, "events", EVENT_SCHEMA).read()
+    return log.groupBy(*KEYS).agg(F.min(first).alias("_f")).select(
+        *KEYS, F.col("_f.t").alias("first_ingested_at"), F.col("_f.v").alias("vintage"))
 
 
 # --- first appearance kept up to date ---------------------------------------------
