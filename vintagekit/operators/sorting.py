@@ -7,7 +7,8 @@ partition plus the number of rows in all earlier partitions.  Only the tiny
 per-partition count table (one row per partition) is gathered, and it is
 broadcast.  The range repartition has an explicit partition count, so adaptive
 execution does not coalesce it and partition ids agree between the two reads of
-the shared shuffle.
+the shared shuffle.  The numbered rows are checkpointed once; sizes and positions
+both come from that copy, so they always agree.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def with_sorted_position(df: DataFrame, order_by: Sequence[str], name: str = "po
     # assigned in the sorted order without another exchange.
     mid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", mid - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+        "_local", mid - F.shiftleft(F.col("_pid").cast("long"), 33) + 1).checkpoint()
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

@@ -178,19 +178,21 @@ def approx_grad_count_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def stratified_release_sample(history: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION,
                               seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (the same within
-    every release), reproducible for a seed.  Bernoulli sampling per partition: no
-    shuffle, no per-release count on the driver."""
-    return history.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``, the same within
+    every release.
+
+    ``history`` is read from files.  A hash of the seed, the file and the row's place in
+    it decides, so a seed gives the same rows however the files are split; there is no
+    shuffle and no per-release count on the driver."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return history.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 def stratified_release_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About one percent of history rows from every release, for quick inspection."""
-    h = read_table(spark, tables_dir, "release_rows").select(
+    return stratified_release_sample(read_table(spark, tables_dir, "release_rows")).select(
         "vintage", "source_file", "institution", "degree_level", "inst_level", "grad_cohort", "cipcode",
         "y1_ipeds_count", "ingested_at")
-    return stratified_release_sample(h)
-
 
 
 # Days after the first day of a release's quarter beyond which a landing counts as late.

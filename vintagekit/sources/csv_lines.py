@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from vintagekit.operators.relational import broadcast_if_small, spread
 
-# One field per match: a comma, then either a quoted field (doubled quotes
-# inside) or a run of non-comma characters.  Lines are prefixed with one comma
+# One field per match: a comma, then either a quoted part (doubled quotes
+# inside) with any text behind it, or a run of non-comma characters.  The quoted
+# part never gives back what it matched, so fields may be of any length.  Lines are prefixed with one comma
 # so every match is non-empty; an empty first match would make the regex engine
 # step over the comma that starts the next field.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf',({_QUOTED}[^,]*|[^,]*)'
 _RELEASE_LABEL = r"R[0-9]{4}Q[0-9]"
 
 BOM = "\ufeff"
@@ -45,9 +47,10 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
 
     def unquote(x: Column) -> Column:
-        quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-        inner = F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).otherwise(x)
+        part = F.regexp_extract(x, f"^{_QUOTED}", 0)  # text behind the closing quote is kept as it is
+        inner = F.replace(part.substr(F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
+        behind = x.substr(F.length(part) + 1, F.length(x))
+        return F.when(x.startswith('"') & (part != ""), F.concat(inner, behind)).otherwise(x)
 
     return F.transform(raw, unquote)
 
