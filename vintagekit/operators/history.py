@@ -186,13 +186,13 @@ def first_appearance_collapsed(
 ) -> DataFrame:
     """First appearance from rows already collapsed to ``(key, version, measure, n)``.
 
-    The collapsed rows are hash-partitioned on the first key alone (the
-    institution): that satisfies the per-key window, and a later join on the
-    institution (the crosswalk lookup) reuses the partitioning instead of
-    shuffling the rows again.  Collapsed rows per institution are bounded by
-    its degree levels, releases and distinct counts, so this stays skew-safe.
+    By institution and degree level, the collapsed rows are hash-partitioned on the
+    institution alone: that satisfies the per-key window, and a later join on the
+    institution (the crosswalk lookup) reuses the partitioning.  An institution then
+    has few rows: its degree levels, releases and distinct counts.  Longer keys, which
+    a large institution has many of, are partitioned on the whole key.
     """
-    collapsed = collapsed.repartition(keys[0])
+    collapsed = collapsed.repartition(*(keys[:1] if len(keys) <= len(KEYS) else keys))
     w = Window.partitionBy(*keys)
     nonzero = F.col(measure) != 0
     donor = F.struct(F.col(version).alias("v"), F.col(measure).alias("m"))

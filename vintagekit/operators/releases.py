@@ -6,7 +6,7 @@ files; nothing is fetched or listed on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A release folder link: R, four digits, Q, quarter 1-4, slash; full match.
@@ -31,11 +31,15 @@ def renumber(df: DataFrame, group: str, order: str, name: str = "position") -> D
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def release_place(template: str, token: str = "VINTAGE") -> Column:
+    """An address or file name with the row's release label in it."""
+    return F.replace(F.lit(template), F.lit(token), F.col("vintage"))
+
+
 def release_manifest(vintages: DataFrame, url_template: str, file_pattern: str, token: str = "VINTAGE") -> DataFrame:
     """One row per distinct release: download address, stored file name, default name."""
     v = vintages.select("vintage").distinct()
-    url = F.replace(F.lit(url_template), F.lit(token), F.col("vintage"))
-    name = F.replace(F.lit(file_pattern), F.lit(token), F.col("vintage"))
+    url, name = release_place(url_template, token), release_place(file_pattern, token)
     return v.select(
         "vintage", url.alias("url"), name.alias("file_name"),
         F.substring_index(url, "/", -1).alias("default_name"),

@@ -15,6 +15,7 @@ from vintagekit.operators.releases import (
     pending,
     release_links,
     release_manifest,
+    release_place,
     renumber,
 )
 from vintagekit.sources.html_pages import page_checks, parsed_pages, require_valid, table_links
@@ -40,32 +41,28 @@ def html_single_table_check_job(spark: SparkSession, tables_dir: str, strict: bo
     return require_valid(checks) if strict else checks
 
 
-def _valid_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
-    valid = page_checks(parsed).filter(F.col("valid")).select("page_id")
-    return table_links(parsed).join(valid, "page_id", "left_semi")
+def _valid_links(pages: DataFrame) -> DataFrame:
+    """Links of the usable pages; every page is parsed once."""
+    usable = (F.col("listing.n_tables") == 1) & (F.col("listing.n_missing_href") == 0)
+    return table_links(parsed_pages(pages).where(usable))
 
 
 def release_link_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release labels linked from valid pages, with the links' positions."""
-    return release_links(_valid_links(spark, tables_dir)).select("page_id", "position", "vintage")
+    return release_links(_valid_links(read_table(spark, tables_dir, "index_pages"))).select("page_id", "position", "vintage")
 
 
 def release_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Once per listed release: download address, stored file name and default name."""
-    labels = release_links(_valid_links(spark, tables_dir))
+    labels = release_links(_valid_links(read_table(spark, tables_dir, "index_pages")))
     return release_manifest(labels, RELEASE_URL_TEMPLATE, RELEASE_FILE_PATTERN)
 
 
 def release_discovery(pages: DataFrame) -> DataFrame:
     """Per valid page, its release links renumbered in page order, with address and file name."""
-    parsed = parsed_pages(pages)
-    valid = page_checks(parsed).filter(F.col("valid")).select("page_id")
-    links = release_links(table_links(parsed).join(valid, "page_id", "left_semi"))
-    links = renumber(links, "page_id", "position")
-    manifest = release_manifest(links, RELEASE_URL_TEMPLATE, RELEASE_FILE_PATTERN).drop("default_name")
-    # One row per release label, a set bounded by the label format: safe to broadcast.
-    return links.join(F.broadcast(manifest), "vintage").select("page_id", "position", "vintage", "url", "file_name")
+    links = renumber(release_links(_valid_links(pages)), "page_id", "position")
+    return links.select("page_id", "position", "vintage", release_place(RELEASE_URL_TEMPLATE).alias("url"),
+                        release_place(RELEASE_FILE_PATTERN).alias("file_name"))
 
 
 def release_discovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,6 +111,10 @@ def _parse_listing_udf(html: pd.Series) -> pd.DataFrame:
     })
 
 
+# Spark would otherwise run the parser again wherever a part of its result is used.
+_parse_listing_udf = _parse_listing_udf.asNondeterministic()
+
+
 def listing(html: Column | str) -> Column:
     """Column of ``struct<n_tables, n_missing_href, hrefs>`` for each page."""
     return _parse_listing_udf(F.col(html) if isinstance(html, str) else html)
