@@ -4,6 +4,8 @@ Commands:
 
 * ``map TABLES OUTPUT [--keep DIR] [--force]`` - build the growth map from the
   stored tables in TABLES and write it as CSV to OUTPUT.
+* ``files RELEASES CROSSWALK LOCATIONS OUTPUT`` - build the map from the CSV release files
+  (plain or gzip) in the folder RELEASES and two lookup CSV files, without stored tables.
 * ``refresh TABLES STORE OUTPUT`` - load newly published release files into the
   history kept under STORE (once), rebuild the map and write it to OUTPUT.
 * ``query NAME TABLES [--out DIR]`` - run one named job; show its first rows, or
@@ -39,11 +41,13 @@ def _jobs() -> dict:
         history_jobs,
         ingest_jobs,
         map_jobs,
+        map_review_jobs,
         store_jobs,
     )
 
     out = {}
-    for m in (history_jobs, map_jobs, ingest_jobs, discovery_jobs, audit_jobs, crosswalk_jobs, store_jobs):
+    for m in (history_jobs, map_jobs, map_review_jobs, ingest_jobs, discovery_jobs, audit_jobs, crosswalk_jobs,
+              store_jobs):
         for name in dir(m):
             if name.endswith("_job"):
                 out[name[: -len("_job")]] = getattr(m, name)
@@ -71,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("output")
     m.add_argument("--keep")
     m.add_argument("--force", action="store_true")
+    f = sub.add_parser("files")
+    for name in ("releases", "crosswalk", "locations", "output"):
+        f.add_argument(name)
     r = sub.add_parser("refresh")
     r.add_argument("tables")
     r.add_argument("store")
@@ -94,6 +101,11 @@ def main(argv: list[str] | None = None) -> int:
         from vintagekit.plans.run import run_growth_map
 
         run_growth_map(spark, args.tables, args.output, args.keep, args.force)
+    elif args.command == "files":
+        from vintagekit.plans.run import map_from_files
+        from vintagekit.sources.csv_files import list_files
+
+        map_from_files(spark, list_files(spark, args.releases), args.crosswalk, args.locations, args.output)
     elif args.command == "refresh":
         from vintagekit.plans.store_jobs import refresh
 
