@@ -11,7 +11,7 @@ from vintagekit.llm.html_text import extract_text, main_text
 from vintagekit.llm.near_duplicates import drop_copies, near_duplicates, shingles
 from vintagekit.llm.near_vectors import near_vectors
 from vintagekit.llm.quality_rules import measure, quality_verdicts, rejects_few
-from vintagekit.llm.toxicity import CATEGORIES, toxicity_chain, toxicity_scores
+from vintagekit.llm.toxicity import CATEGORIES, terms, toxicity_chain, toxicity_scores
 from vintagekit.llm.url_filter import url_verdicts
 
 
@@ -131,3 +131,20 @@ def test_url_rules_and_words(spark):
     }
     urls = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_verdicts(urls.select("url"), keep=["url"]).collect()} == cases
+
+
+def test_terms_hold_shared_beginnings_and_lists():
+    found = terms("Scumbag scummy, ordinary idiot. Ordinary")
+    assert {"scum*", "scum**", "ordi*", "ordina*", "idiot", "<insult>"} <= found
+    assert "ordi**" not in found and "<contempt>" not in found and terms("") == set()
+
+
+def test_listed_words_count_when_the_sample_lacks_them(spark, docs):
+    """Made-up texts: the labelled ones show two insults, the unlabelled one a third."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(30)) + (["", " idiot", " moron"][i % 3])) for i in range(150)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in rows], "doc_id long, toxic int")
+    table = docs([*rows, (900, "w1 w2 you clown"), (901, "w1 w2 you friend")])
+    kept = {r.doc_id: r.kept for r in toxicity_scores(table, toxicity_chain(table, labels)).collect()}
+    assert not kept[900] and kept[901]
+    assert all(kept[i] == (i % 3 == 0) for i, _ in rows)

@@ -5,15 +5,18 @@ and the probabilities of all earlier categories.  For training, these probabilit
 predicted out of fold, so that a later model learns from values as uncertain as those
 it gets for new texts.
 
-Terms are whole words and word beginnings of ``PREFIX`` letters, which catch inflected and
-compound forms.  Spark counts the terms of the labelled sample and keeps those that tell
-toxic from other texts best; the models over these few terms are fitted on the driver.
+Terms are whole words, word beginnings, which catch inflected and compound forms, beginnings
+that several different words share, and the names of word lists of which a text holds a word,
+so that a list counts for all its words even where the sample shows only some.  Spark counts the terms of
+the labelled sample and keeps those that tell toxic from other texts beyond doubt; the
+models over these few terms are fitted on the driver.
 Scoring reads whole texts in one pass.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,22 +31,31 @@ from vintagekit.sources.tables import read_table
 #: Labelled documents used for training; more are left out by a hash of their id.
 MOST_EXAMPLES = 20_000
 MOST_TERMS = 256
-LEAST_TEXTS = 3  # a term must occur in so many texts of the sample
-PREFIX = 4
+#: Evidence asked of a term: a chi-square value that chance passes once in a million terms.
+LEAST_EVIDENCE = 24
+PREFIXES = (4, 6)  # letters in a word beginning
 FOLDS = 3
 RIDGE = 0.01
 #: First categories of the chain, as words that mark a text labelled toxic; the last is the label itself.
 INSULTS = ("idiot", "moron", "loser", "clown", "scum")
 CONTEMPT = ("pathetic", "worthless", "disgusting", "trash", "stupid")
 CATEGORIES = ("insult", "contempt", "toxic")
+LISTS = {"<insult>": frozenset(INSULTS), "<contempt>": frozenset(CONTEMPT)}
 
 _WORD = re.compile(r"\w+")
 
 
 def terms(text: str) -> set[str]:
-    """Different lower-case words of a text, and the beginnings of longer ones."""
+    """Different lower-case words of a text, the beginnings of longer ones (``abcd*``, and
+    ``abcd**`` where several words share one), and the lists it touches."""
     words = set(_WORD.findall(text.lower()))
-    return words | {w[:PREFIX] + "*" for w in words if len(w) > PREFIX}
+    found = words | {name for name, listed in LISTS.items() if words & listed}
+    for size in PREFIXES:
+        for start, n in Counter(w[:size] for w in words if len(w) > size).items():
+            found.add(start + "*")
+            if n > 1:
+                found.add(start + "**")
+    return found
 
 
 @dataclass(frozen=True)
@@ -65,11 +77,7 @@ class Chain:
         where = {t: k for k, t in enumerate(self.terms)}
         found = np.zeros((len(batch_texts), len(where)))
         for row, text in zip(found, batch_texts):
-            for word in set(_WORD.findall(text.lower())):
-                if (k := where.get(word)) is not None:
-                    row[k] = 1
-                if len(word) > PREFIX and (k := where.get(word[:PREFIX] + "*")) is not None:
-                    row[k] = 1
+            row[[where[t] for t in where.keys() & terms(text)]] = 1
         return self.probabilities(found)
 
 
@@ -125,7 +133,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], *
                 text_col: str = "text", most_examples: int = MOST_EXAMPLES) -> Chain | None:
     """Fit a chain on documents labelled 0 or 1 in the columns ``categories``, in order.
 
-    At most ``most_examples`` labelled rows are used.  Rows with a null label are left out.
+    At most ``most_examples`` labelled rows are used.  Rows with a null label are left out,
+    and texts with the same terms and labels count once.
     None where no row of the last category is labelled 1, so that nothing can be learned.
     """
     wanted = labels.select(F.col(id_col).alias("_id"), *[F.col(c).cast("int") for c in categories]).dropna()
@@ -138,18 +147,20 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], *
             yield pa.RecordBatch.from_arrays([batch.column("row"), *(batch.column(c) for c in categories), found], schema=schema)
 
     joined = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "_id")
-    examples = stored(joined.select(F.xxhash64("_id").alias("row"), *categories, "text").mapInArrow(
-        run, "row long, " + ", ".join(f"{c} int" for c in categories) + ", terms array<string>"), "toxicity-examples")
+    found = joined.select(F.xxhash64("_id").alias("row"), *categories, "text").mapInArrow(
+        run, "row long, " + ", ".join(f"{c} int" for c in categories) + ", terms array<string>")
+    examples = stored(found.groupBy("terms", *categories).agg(F.min("row").alias("row")), "toxicity-examples")
     last = F.col(categories[-1])
     total = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(last), F.lit(0)).alias("toxic")).first()
     if not total.toxic:
         return None
     share = total.toxic / total.n
-    counts = examples.select(last.alias("y"), F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("toxic")).where(F.col("n") >= LEAST_TEXTS)
-    # How far a term's toxic texts lie from what its frequency lets expect, in standard deviations.
-    distance = F.abs(F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1e-9)
-    chosen = [r.term for r in counts.orderBy(distance.desc(), "term").limit(MOST_TERMS).collect()]
+    n, toxic = F.count(F.lit(1)), F.sum("y")
+    # Likelihood ratio of the term's own share of toxic texts against the share in the whole sample.
+    part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
+    evidence = 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share)))
+    counts = examples.select(last.alias("y"), F.explode("terms").alias("term")).groupBy("term").agg(evidence.alias("evidence"))
+    chosen = [r.term for r in counts.where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(MOST_TERMS).collect()]
     places = F.array([F.lit(t) for t in chosen]) if chosen else F.array().cast("array<string>")
     rows = examples.select("row", *categories, F.array_intersect("terms", places).alias("terms")).collect()
     where = {t: k for k, t in enumerate(chosen)}
