@@ -159,8 +159,8 @@ def _crossing_pairs(buckets: DataFrame, group: DataFrame, turn: int) -> tuple[Da
     in which pairs may be left.
 
     Nodes outside a bucket's largest group are its outsiders.  Where they are few, each is
-    paired with all nodes of other groups; elsewhere everyone is paired with one centre,
-    another one each turn.
+    paired with all nodes of other groups, in the first such bucket that the two share;
+    elsewhere everyone is paired with one centre, another one each turn.
     """
     named = buckets.join(group, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     parts = named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("first"))
@@ -170,9 +170,12 @@ def _crossing_pairs(buckets: DataFrame, group: DataFrame, turn: int) -> tuple[Da
                                              F.col("centre.first.node").alias("centre"), F.col("centre.label").alias("_label"))
     met = stored(named.join(heads, "key"), "open-buckets")
     few = met.where(F.col("outside") <= MOST_OUTSIDERS)
-    outsiders = few.where("label != main").select("key", F.col("node").alias("_node"), F.col("label").alias("_other"))
-    crossed = few.join(outsiders, (few["key"] == outsiders["key"]) & (few["label"] != F.col("_other")) & (
-        (few["label"] == few["main"]) | (few["node"] < F.col("_node")))).select("node", "_node")
+    few = few.join(few.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")  # one key a band at most
+    outsiders = few.where("label != main").select(
+        F.col("key").alias("_key"), F.col("node").alias("_node"), F.col("label").alias("_other"), F.col("keys").alias("_keys"))
+    crossed = few.join(outsiders, (F.col("key") == F.col("_key")) & (F.col("label") != F.col("_other")) & (
+        (F.col("label") == F.col("main")) | (F.col("node") < F.col("_node"))) & (
+        F.col("key") == F.array_min(F.array_intersect("keys", "_keys")))).select("node", "_node")
     starred = met.where((F.col("outside") > MOST_OUTSIDERS) & (F.col("label") != F.col("_label"))).select("node", "centre")
     pairs = crossed.union(starred).select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
     return pairs, met.where(F.col("outside") > MOST_OUTSIDERS).select("key", "node")
