@@ -41,6 +41,15 @@ def test_near_duplicates_equal_brute_force(docs):
         i: (c, len(sets[i]), c == i) for i, c in want.items()}
 
 
+@pytest.mark.parametrize("block", [512, 64])
+def test_near_copies_inside_a_large_family_are_found(docs, block):
+    """Made-up texts, all 0.75 alike; every second one is 0.80 alike with the one before it."""
+    frame = [f"f{k}" for k in range(600)]
+    texts = [(i, " ".join(frame + [f"p{i // 2}-{k}" for k in range(23)] + [f"o{i}-{k}" for k in range(77)])) for i in range(400)]
+    rows = near_duplicates(docs(texts), words=1, block=block).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i, _ in texts}
+
+
 def test_odd_documents_link_as_stated(odd):
     rows = near_duplicates(odd).collect()
     assert len(rows) == odd.count()

@@ -11,10 +11,11 @@ A document is the set of its distinct word shingles, kept as 64-bit fingerprints
 3. **Stars.**  Equal sets are one node from the start.  Every other node is compared with
    the smallest document that any of its buckets holds, which gives one pair a node
    however large a group of copies is.
-4. **Rest.**  Only buckets that still hold several groups go on.  Where few nodes lie
-   outside the largest group, each of them is compared with all nodes of other groups;
-   elsewhere everyone is compared with a new centre.  The latter buckets go on with the
-   new groups until a round links nothing.
+4. **Rest.**  Only buckets that still hold several groups go on.  In them, each node outside
+   the largest group is compared with all nodes of other groups: as single pairs where
+   such nodes are few, elsewhere in blocks.  A block's task holds the full sets of its
+   nodes and returns one link a node, so large families of similar texts never become
+   rows for each pair.
 
 Links are confirmed on the full sets.  Buckets, pairs and groups stay in DataFrames
 throughout, and what later steps read again is written to the shared folder.
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,10 @@ from vintagekit.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 42, 6
-#: Buckets with at most so many nodes outside their largest group compare all pairs across groups.
+#: Buckets with more nodes outside their largest group are compared in blocks, not as single pairs.
 MOST_OUTSIDERS = 32
+#: About so many nodes, and shingles, make one side of a block.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 
 _BINS = BANDS * ROWS
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -154,35 +158,88 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return both.where(100 * shared >= least * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
-def _crossing_pairs(buckets: DataFrame, group: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs ``a < b`` across the groups that meet in a bucket, and the buckets
-    in which pairs may be left.
-
-    Nodes outside a bucket's largest group are its outsiders.  Where they are few, each is
-    paired with all nodes of other groups, in the first such bucket that the two share;
-    elsewhere everyone is paired with one centre, another one each turn.
-    """
+def _open_buckets(buckets: DataFrame, group: DataFrame) -> DataFrame:
+    """``key, node, label, main, outside`` of the buckets that hold several groups: each
+    node's group, the bucket's largest group, and how many nodes lie outside that."""
     named = buckets.join(group, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    parts = named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("first"))
-    heads = parts.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("size"),
-                                     F.count(F.lit(1)).alias("groups"), F.min(F.struct("first", "label")).alias("centre"))
-    heads = heads.where("groups > 1").select("key", F.col("main.label").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"),
-                                             F.col("centre.first.node").alias("centre"), F.col("centre.label").alias("_label"))
-    met = stored(named.join(heads, "key"), "open-buckets")
-    few = met.where(F.col("outside") <= MOST_OUTSIDERS)
+    parts = named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    heads = parts.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("groups"))
+    heads = heads.where("groups > 1").select("key", F.col("main.label").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"))
+    return named.join(heads, "key")
+
+
+def _crossing_pairs(few: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` across the groups that meet in a bucket, each in the first
+    bucket that the two share."""
     few = few.join(few.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")  # one key a band at most
     outsiders = few.where("label != main").select(
         F.col("key").alias("_key"), F.col("node").alias("_node"), F.col("label").alias("_other"), F.col("keys").alias("_keys"))
     crossed = few.join(outsiders, (F.col("key") == F.col("_key")) & (F.col("label") != F.col("_other")) & (
         (F.col("label") == F.col("main")) | (F.col("node") < F.col("_node"))) & (
-        F.col("key") == F.array_min(F.array_intersect("keys", "_keys")))).select("node", "_node")
-    starred = met.where((F.col("outside") > MOST_OUTSIDERS) & (F.col("label") != F.col("_label"))).select("node", "centre")
-    pairs = crossed.union(starred).select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
-    return pairs, met.where(F.col("outside") > MOST_OUTSIDERS).select("key", "node")
+        F.col("key") == F.array_min(F.array_intersect("keys", "_keys"))))
+    return crossed.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
+
+
+def shared_counts(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many shingles each of the sets numbered ``a`` shares with each of those numbered ``b``."""
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = held > 1
+    number = np.cumsum(common) - 1
+    row, column = row[common[column]], number[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(a), len(b)), np.int64)
+    for start in range(0, int(common.sum()), columns):
+        first, after = np.searchsorted(column, [start, start + columns])
+        holds = np.zeros((len(sets), columns), np.float32)
+        holds[row[first:after], column[first:after] - start] = 1
+        out += (holds[a] @ holds[b].T).astype(np.int64)
+    return out
+
+
+def _block_links(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links ``a, b`` that join what is similar enough between the two parts of a block, one a node at most."""
+    node, part, sets = rows["node"].to_numpy(), rows["part"].to_numpy(), rows["shingles"].tolist()
+    a, b = np.flatnonzero(part == rows["low"].iat[0]), np.flatnonzero(part == rows["high"].iat[0])
+    if not len(a) or not len(b):
+        return pd.DataFrame({"a": node[:0], "b": node[:0]})
+    size = np.array([len(s) for s in sets])
+    shared = shared_counts(sets, a, b)
+    i, j = np.nonzero(100 * shared >= round(100 * similarity) * (size[a][:, None] + size[b] - shared))
+    i, j = a[i], b[j]
+    root = np.arange(len(sets))
+    while (root[i] != root[j]).any():
+        low = np.minimum(root[i], root[j])
+        np.minimum.at(root, i, low)
+        np.minimum.at(root, j, low)
+        root = root[root]
+    linked = node != node[root]
+    return pd.DataFrame({"a": node[root][linked], "b": node[linked]})
+
+
+def _links_in_blocks(many: DataFrame, sets: DataFrame, similarity: float, block: int) -> DataFrame:
+    """Links ``a, b`` that join all similar nodes across the groups of each bucket.
+
+    The nodes outside a bucket's largest group are dealt into parts, and so are those in
+    it.  Every part of the former meets every part, itself included.
+    """
+    sizes = sets.groupBy("node").agg(F.sum(F.size("shingles")).alias("held"))
+    named = many.select("key", "node", (F.col("label") != F.col("main")).alias("outer")).join(sizes, "node")
+    parts = lambda outer: F.ceil(F.greatest(F.count(F.when(outer, 1)) / block, F.sum(F.when(outer, F.col("held")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+    counted = named.groupBy("key").agg(parts(F.col("outer")).alias("outer_parts"), parts(~F.col("outer")).alias("main_parts"))
+    deal = F.xxhash64("node")
+    dealt = named.join(counted, "key").withColumn("part", F.when(F.col("outer"), F.pmod(deal, "outer_parts")).otherwise(
+        F.col("outer_parts") + F.pmod(deal, "main_parts")).cast("int"))
+    last = F.when(F.col("outer"), F.col("outer_parts") + F.col("main_parts")).otherwise(F.col("outer_parts")) - 1
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+        "key", "node", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return paired.join(sets, "node").groupBy("key", "low", "high").applyInPandas(
+        lambda rows: _block_links(rows, similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
-                    similarity: float = SIMILARITY) -> DataFrame:
+                    similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks the
@@ -203,16 +260,13 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     pairs = buckets.where("node != centre").groupBy(F.col("node").alias("b")).agg(F.min("centre").alias("a"))
     links = stored(_confirmed(pairs, sets, similarity), "links")
     group = stored(components(links, links.select(F.col("a").alias("node")).union(links.select("b"))), "groups")
-    tested, turn = pairs.select("a", "b"), 0
-    while True:
-        turn += 1
-        crossing, buckets = _crossing_pairs(buckets, group, turn)
-        crossing = stored(crossing.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_confirmed(crossing, sets, similarity), "links")
-        if found.isEmpty():
-            break
-        tested, links = tested.union(crossing), links.union(found)
-        group = stored(components(links, links.select(F.col("a").alias("node")).union(links.select("b"))), "groups")
+    met = stored(_open_buckets(buckets, group), "open-buckets")
+    crossing = _crossing_pairs(met.where(F.col("outside") <= MOST_OUTSIDERS)).join(pairs, ["a", "b"], "left_anti")
+    crossing = stored(crossing, "pairs")
+    found = _confirmed(crossing, sets, similarity).union(
+        _links_in_blocks(met.where(F.col("outside") > MOST_OUTSIDERS), sets, similarity, block))
+    links = links.union(stored(found, "links"))
+    group = stored(components(links, links.select(F.col("a").alias("node")).union(links.select("b"))), "groups")
 
     # A document's rows may lie in several sets, and a set's node is a document too: link both.
     own = member.join(group, "node", "left").select("doc_id", F.coalesce("label", "node").alias("component_id"))
