@@ -122,6 +122,15 @@ def test_page_text_is_the_article():
     assert main_text("<b>" * 3000 + "deep, text") == "deep, text"
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_short_sections_beside_a_long_one_stay(around):
+    long = "".join(f"<p>Part {k}, with words, commas, and more words.</p>" for k in range(20))
+    page = f"""<body><{around}><section><p>A short start.</p></section><section>{long}</section><ul><li>One point</li></ul>
+    <table><tr><td>7</td></tr></table><div><a href='/'>Next</a></div></{around}></body>"""
+    lines = main_text(page).split("\n")
+    assert lines[0] == "A short start." and lines[21:23] == ["One point", "7"] and len(lines) == 23 + (around != "div")
+
+
 def test_odd_pages_give_empty_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "a < b")],
                                   "page_id long, url string, html string")

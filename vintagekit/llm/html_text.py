@@ -4,8 +4,9 @@ A page becomes a small tree.  What is never part of an article goes first: scrip
 styles, menus, headers, footers, side columns, forms, and elements whose class, id or role
 names an advert, a notice or reader comments.  Then every paragraph gives points for its
 length and its commas to its ancestors, fewer the farther up, and a container's points are
-discounted by the share of its text that lies in links.  The best container wins, together
-with those of its siblings that read like parts of the same article.
+discounted by the share of its text that lies in links.  The best container wins, or the
+whole article or main element around it, together with those of its siblings that are text
+and not links.
 """
 
 from __future__ import annotations
@@ -175,17 +176,20 @@ def best_containers(root: Node) -> list[Node]:
     if not scored:
         return [root]
     score = lambda n: n.points * (1 - linked[n] / max(1, chars[n]))
-    best = max(scored, key=score)
+    best = up = max(scored, key=score)
+    while up := up.parent:
+        if up.tag in ("article", "main"):
+            best = up
     if best.parent is None:
         return [best]
-    least = max(5.0, 0.2 * score(best))
+    least = max(5.0, 0.2 * max(map(score, scored)))
     chosen = []
     for node in best.parent.children:
         if node is best:
             chosen.append(node)
         elif isinstance(node, Node) and not node.noise and chars.get(node):
             dense = linked[node] / chars[node]
-            if score(node) >= least or node.tag in PARAGRAPHS and (dense < 0.25 if chars[node] > 80 else dense == 0):
+            if score(node) >= least or (dense < 0.25 if chars[node] > 80 else dense == 0):
                 chosen.append(node)
     return chosen
 
