@@ -131,6 +131,19 @@ def test_short_sections_beside_a_long_one_stay(around):
     assert lines[0] == "A short start." and lines[21:23] == ["One point", "7"] and len(lines) == 23 + (around != "div")
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>{0}{1}</article><div class=sidebar><p>Beside</p></div></div>",
+    "<div class='elementor-element elementor-widget elementor-widget-text-editor'>{0}{1}</div><div class=ad>Beside</div>",
+    "<div class=elementor-widget>{0}</div><div class=elementor-widget>{1}</div><div class=ad>Beside</div>",
+    "<main><div class=social-page>{0}{1}</div><div id=comments><article class=comment-body><p>Beside</p></article></div></main>",
+    "<article>{0}{1}</article><div class=comment-list>" + "<p>Beside, beside, and beside.</p>" * 20 + "</div>",
+])
+def test_names_of_wrappers_do_not_cut_the_article(page):
+    """Made-up pages whose wrappers are named like things beside an article."""
+    first, second = "First, with several words, and commas.", "Second, with several words, and commas."
+    assert main_text(page.format(f"<p>{first}</p>", f"<p>{second}</p>")) == f"{first}\n{second}"
+
+
 def test_odd_pages_give_empty_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "a < b")],
                                   "page_id long, url string, html string")

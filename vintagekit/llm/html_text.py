@@ -2,7 +2,7 @@
 
 A page becomes a small tree.  What is never part of an article goes first: scripts and
 styles, menus, headers, footers, side columns, forms, and elements whose class, id or role
-names an advert, a notice or reader comments.  Then every paragraph gives points for its
+names an advert, a notice or reader comments, unless they hold the article itself.  Then every paragraph gives points for its
 length and its commas to its ancestors, fewer the farther up, and a container's points are
 discounted by the share of its text that lies in links.  The best container wins, or the
 whole article or main element around it, together with those of its siblings that are text
@@ -47,6 +47,9 @@ NOISE = re.compile(
     r"|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 #: Whole class names, ids and roles that mark it on any element, articles included.
 WHOLE_NOISE = re.compile(r"(?:^|\s)(?:(?:site-|page-)?header|top-?bar|comments?|reply|teaser|banner)(?:$|\s)", re.I)
+#: An element named so stays if it holds more than this share of the text, or than the second where
+#: the whole name says so or an article stands elsewhere.
+MOST, NEARLY_ALL = 0.5, 0.9
 PARAGRAPHS = frozenset("p pre blockquote li td dd h1 h2 h3 h4 h5 h6".split())
 
 #: Elements nested deeper become siblings, as in browsers.
@@ -60,22 +63,23 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\
 class Node:
     """An element with its children, which are nodes and pieces of decoded text."""
 
-    __slots__ = ("tag", "parent", "children", "noise", "points", "depth")
+    __slots__ = ("tag", "parent", "children", "noise", "points", "depth", "named")
 
-    def __init__(self, tag: str, parent: Node | None, noise: bool = False) -> None:
-        self.tag, self.parent, self.noise = tag, parent, noise
+    def __init__(self, tag: str, parent: Node | None, noise: bool = False, named: tuple[str, bool] | None = None) -> None:
+        self.tag, self.parent, self.noise, self.named = tag, parent, noise, named
         self.children: list[Node | str] = []
         self.points = 0.0
         self.depth = parent.depth + 1 if parent else 0
 
 
-def _is_noise(name: str, attributes: str) -> bool:
-    """Whether an element's attributes hide it or name something beside the article."""
-    if name in ("html", "body"):
-        return False
+def _noise_name(name: str, attributes: str) -> tuple[str, bool] | None:
+    """The word in an element's class, id or role that names something beside the article,
+    and whether it is a whole name."""
     marks = NOISE if name not in ("article", "main") else WHOLE_NOISE
     named = [m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(attributes)]
-    return any(marks.search(n) or WHOLE_NOISE.search(n) for n in named) or bool(_HIDDEN.search(attributes))
+    whole = next(filter(None, map(WHOLE_NOISE.search, named)), None)
+    found = whole or next(filter(None, map(marks.search, named)), None)
+    return (found[0].strip(" \t\r\n_-").lower(), whole is not None) if found else None
 
 
 def parse(html: str) -> Node:
@@ -112,13 +116,16 @@ def parse(html: str) -> Node:
                 break
             node = node.parent
         attributes = found[3]
-        node = Node(name, at, name in DROPPED or bool(attributes) and _is_noise(name, attributes))
+        judged = bool(attributes) and name not in ("html", "body")
+        node = Node(name, at, name in DROPPED or judged and bool(_HIDDEN.search(attributes)),
+                    _noise_name(name, attributes) if judged else None)
         at.children.append(node)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, pos)
             pos = end.end() if end else size
         elif name not in VOID and not attributes.endswith("/") and node.depth < DEEPEST:
             at = node
+    _cut_named(root)
     return root
 
 
@@ -145,6 +152,44 @@ def _measure(root: Node) -> tuple[dict[Node, int], dict[Node, int]]:
     return chars, linked
 
 
+def _above(node: Node) -> Iterator[Node]:
+    while node := node.parent:
+        yield node
+
+
+def _cut_named(root: Node) -> None:
+    """Mark as noise what a name says is beside the article.
+
+    Wrappers have such names too.  An element stays if it holds a main element, the
+    longest article or most of the text, and so do all that share a word if together they
+    hold most of it, as in pages built from widgets.
+    """
+    chars, linked = _measure(root)
+    named = [n for n, opens in _walk(root) if opens and n.named]
+    if not named:
+        return
+    text = {n: chars[n] - linked[n] for n in chars}
+    article = max((n for n in text if n.tag == "article" and not n.named and not any(up.named and up.named[1] for up in _above(n))),
+                  key=text.get, default=None)
+    holders = {up for n in text if n is article or n.tag == "main" and not n.named for up in _above(n)}
+    shares: dict[str, float] = {}
+    for node in named:
+        if node in holders:
+            continue
+        word, whole = node.named
+        above = list(_above(node))
+        inside = article is None or article in above
+        of = text[article if article in above else root]
+        share = text[node] / max(1, of) / (NEARLY_ALL if whole or not inside else MOST)
+        if share <= 1:
+            node.noise = True
+            if not any(up.noise and up.named[0] == word for up in above):
+                shares[word] = shares.get(word, 0.0) + share
+    for node in named:
+        if node.noise and shares.get(node.named[0], 0.0) > 1:
+            node.noise = False
+
+
 def _own_text(node: Node) -> str:
     """Text of a paragraph without the blocks inside it."""
     out, stack = [], list(reversed(node.children))
