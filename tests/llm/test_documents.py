@@ -6,11 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vintagekit.llm.html_text import extract_text, main_text
 from vintagekit.llm.near_duplicates import drop_copies, near_duplicates, shingles
 from vintagekit.llm.near_vectors import near_vectors
-from vintagekit.llm.quality_rules import measure, quality_verdicts, rejects_few
+from vintagekit.llm.quality_rules import judged_apart, measure, quality_verdicts, rejects_few
 from vintagekit.llm.toxicity import CATEGORIES, terms, toxicity_chain, toxicity_scores
 from vintagekit.llm.url_filter import url_verdicts
 
@@ -95,6 +96,16 @@ def test_cutoffs_hold_their_promise(spark, docs):
     assert kept == {i for i, _ in good}
 
 
+def test_languages_with_few_good_documents_share_cutoffs(spark, docs):
+    """Made-up texts; the second and third language have 405 good ones each."""
+    assert judged_apart({"a": 2000, "b": 450, "c": 300}, 0.01, 0.05) == ["a"] and judged_apart({"a": 100}, 0.01, 0.05) == []
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" + "##" * (i % 10 == 9) for _ in range(60))) for i in range(1800)]
+    table = docs(rows).withColumn("lang", F.when(F.col("doc_id") < 900, "en").when(F.col("doc_id") < 1350, "de").otherwise("fr"))
+    labels = spark.createDataFrame([(i, int(i % 10 < 9)) for i, _ in rows], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_verdicts(table, labels).where("kept").collect()} == {i for i, _ in rows if i % 10 < 9}
+
+
 def test_toxic_texts_are_found_on_held_out_rows(spark, docs):
     """Insults here are made up for the test."""
     rng = random.Random(8)

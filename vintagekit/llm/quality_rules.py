@@ -5,7 +5,8 @@ echoed and capitalised words.  Two fixed base rules fail very short and mostly r
 texts.  The other rules reject a text when one of its rates lies above a cutoff, and the
 cutoffs come from documents labelled good or bad:
 
-* strata (languages) are judged apart, over all labelled documents of the table;
+* strata (languages) are judged apart, over all labelled documents of the table; those with
+  too few good documents for that are judged together, as one stratum;
 * a cutoff may be used only if an exact binomial test shows, at the error level, that it
   rejects fewer than ``FALSE_REJECTIONS`` of the good documents of its stratum;
 * cutoffs are tested from the loosest down and testing stops at the first failure, so
@@ -13,7 +14,9 @@ cutoffs come from documents labelled good or bad:
 * among the certified cutoffs the one with the best balance of bad and good documents
   rejected is taken, the loosest of equals.
 
-A stratum with too few good documents to certify anything keeps the base rules only.
+For strata judged together the promise is coarser: it holds for their good documents as a
+whole, and a single one of them may lose a larger share.  Where even together they have too
+few good documents to certify anything, they keep the base rules only.
 """
 
 from __future__ import annotations
@@ -112,6 +115,16 @@ def rejects_few(rejected: int, good: int, most: float, level: float) -> bool:
     return math.fsum(map(math.exp, log)) <= level
 
 
+def judged_apart(good: Mapping[str, int], most: float, error_level: float) -> list[str]:
+    """The strata with enough good documents for cutoffs of their own, when all others share one more set of tests."""
+    ranked = sorted(good, key=lambda s: (-good[s], s))
+    for n in range(len(ranked), 0, -1):
+        tests = (n + (n < len(ranked))) * len(RATES)
+        if rejects_few(0, good[ranked[n - 1]], most, error_level / tests):
+            return ranked[:n]
+    return []
+
+
 def certified_cutoffs(measures: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "quality",
                       false_rejections: float = FALSE_REJECTIONS, error_level: float = ERROR_LEVEL,
                       ) -> dict[str, dict[str, float]]:
@@ -128,12 +141,14 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, *, id_col: str = "
         (F.col(part) > F.col(whole) * c).cast("int") for c in CUTOFFS).alias("above")) for name, (part, whole) in RATES.items()])
     counts = held.select("stratum", "_good", F.inline(cells)).groupBy("stratum", "rate", "above").agg(
         F.count(F.when(F.col("_good") == 1, 1)).alias("good"), F.count(F.when(F.col("_good") != 1, 1)).alias("bad")).collect()
-    strata = {r.stratum for r in counts}
-    level = error_level / max(1, len(strata) * len(RATES))
-    out: dict[str, dict[str, float]] = {s: {} for s in strata}
-    for stratum in strata:
+    good_rows = {s: sum(r.good for r in counts if (r.stratum, r.rate) == (s, next(iter(RATES)))) for s in {r.stratum for r in counts}}
+    apart = judged_apart(good_rows, false_rejections, error_level)
+    groups = [{s} for s in apart] + [g for g in [good_rows.keys() - set(apart)] if g]
+    level = error_level / max(1, len(groups) * len(RATES))
+    out: dict[str, dict[str, float]] = {s: {} for s in good_rows}
+    for group in groups:
         for rate in RATES:
-            rows = [r for r in counts if (r.stratum, r.rate) == (stratum, rate)]
+            rows = [r for r in counts if r.stratum in group and r.rate == rate]
             best = 0
             for k, cutoff in enumerate(CUTOFFS):
                 # CUTOFFS descend: a row above cutoff k is above all stricter ones, so its cell is len(CUTOFFS) - k or more.
@@ -142,7 +157,9 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, *, id_col: str = "
                 if not rejects_few(good, sum(r.good for r in rows), false_rejections, level):
                     break
                 if bad - GOOD_WEIGHT * good > best:
-                    best, out[stratum][rate] = bad - GOOD_WEIGHT * good, cutoff
+                    best = bad - GOOD_WEIGHT * good
+                    for stratum in group:
+                        out[stratum][rate] = cutoff
     return out
 
 
