@@ -41,6 +41,19 @@ def test_gzip_files_give_the_golden_map(spark, tmp_path):
     assert spark.read.option("lineSep", "\r\n").text(output).count() == len(EXPECTED.split("\n"))
 
 
+def test_records_of_another_width_are_set_aside(spark, tmp_path):
+    (tmp_path / "releases").mkdir()
+    for name, text in RELEASES.items():
+        (tmp_path / "releases" / name).write_text(text.rstrip("\n") + "\nshort,row\n")
+    (tmp_path / "crosswalk.csv").write_text(CROSSWALK)
+    (tmp_path / "locations.csv").write_text(LOCATIONS)
+    output = fresh_dir(spark, "map-csv")
+    map_from_files(spark, list_files(spark, str(tmp_path / "releases")), str(tmp_path / "crosswalk.csv"),
+                   str(tmp_path / "locations.csv"), output)
+    aside = spark.read.parquet(f"{output}-quarantine").collect()
+    assert {(r.source_file, r.record.strip()) for r in aside} == {(name, "short,row") for name in RELEASES}
+
+
 def test_cells_are_text_and_ragged_records_are_left_out(spark, tmp_path):
     path = tmp_path / "cells.csv"
     path.write_text('a,b,c\n1,,"x ""y"""\n1,2\n 01 ,"",z\n1,2,3,4\n')
