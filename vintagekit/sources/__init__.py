@@ -2,7 +2,7 @@
 
 * ``tables`` - stored Parquet tables.
 * ``csv_lines`` - CSV text held as lines, parsed by each file's own header.
-* ``text_files`` - plain or gzip text files read as numbered lines.
+* ``csv_records`` - records of plain or gzip CSV files, with line breaks in quoted cells.
 * ``html_pages`` - listing-page links and page checks.
 * ``sinks`` - CSV export in the default dialect, release-partitioned tables.
 """
