@@ -155,6 +155,23 @@ def test_names_of_wrappers_do_not_cut_the_article(page):
     assert main_text(page.format(f"<p>{first}</p>", f"<p>{second}</p>")) == f"{first}\n{second}"
 
 
+@pytest.mark.parametrize("name", ["class='commentList'", "class='cookieBanner'", "class=userComments", "id='commentsSection'",
+                                  "class=menu " + " ".join(f"data-{k}='{k}'" for k in range(300))])
+def test_notices_and_comments_go_whatever_their_names_look_like(name):
+    """Made-up pages with names in camel case, and a tag with many attributes."""
+    page = f"<article><p>First, with several words, and commas.</p></article><div {name}><p>Beside, with more words, and commas.</p></div>"
+    assert main_text(page) == "First, with several words, and commas."
+
+
+def test_text_in_neighbouring_branches_stays():
+    """A made-up page without an article element: its heading stands above the container, a late part in a branch of its own."""
+    long = "".join(f"<p>Part {k}, with words, commas, and more words.</p>" for k in range(20))
+    late = "A late part in a branch of its own that goes on for more than a line of text, as an article's end may do."
+    page = f"<body><div><h1>Head</h1><div><div>{long}</div></div></div><div><p>{late}</p></div><div><a href=/>Next page</a></div></body>"
+    lines = main_text(page).split("\n")
+    assert lines[0] == "Head" and lines[-1] == late and len(lines) == 22
+
+
 def test_odd_pages_give_empty_text(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (3, "u", "a < b")],
                                   "page_id long, url string, html string")
@@ -173,6 +190,7 @@ def test_url_rules_and_words(spark):
     }
     urls = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_verdicts(urls.select("url"), keep=["url"]).collect()} == cases
+    assert url_verdicts(urls, keep=["url", "host"]).where("host = 'x.com'").count() == 1
 
 
 def test_terms_hold_shared_beginnings_and_lists():

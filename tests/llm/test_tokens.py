@@ -12,7 +12,7 @@ from vintagekit.llm.byte_pairs import BytePairs, decode_documents, encode_docume
 from vintagekit.llm.packing import best_cuts, pack_documents, powers_of_two
 from vintagekit.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from vintagekit.llm.token_trees import RANKS, CountTree, encoding, recount, token_trees
-from vintagekit.llm.word_ids import VOCABULARY, tokenizer_file
+from vintagekit.llm.word_ids import VOCABULARY, WordEncoder, tokenizer_file
 from vintagekit.session import fresh_dir
 
 PARTS = ["a", "b", " ", "  ", "\n", "'re", "1", "é", ".", "word ", "x y ", "\t", "漢", "　", "🙂"]
@@ -101,6 +101,17 @@ def test_reader_takes_single_documents_and_sees_damage():
         TokenFileReader(io.BytesIO(bytes(broken)), len(data)).ids(4)
 
 
+def test_word_ids_equal_the_library(word_tokenizer):
+    """Made-up words of letters from all of Unicode, among them those whose lower-case form ends in a mark."""
+    rng = random.Random(8)
+    letters = [c for c in map(chr, [*range(0x250), *range(0x250, 0x30000, 7)]) if c.isalpha()] + ["İ", "ǰ", "ŉ", "ΐ", "Σ", "ß"] * 99
+    word = lambda: "".join(rng.choice(letters) for _ in range(rng.randrange(1, 4))) + rng.choice(["", "", ".", ",", ".,", "\u0307", "'s", "1"])
+    texts = ["KADİ, İ. İ", *(" ".join(word() for _ in range(rng.randrange(30))) for _ in range(3000))]
+    encoder = WordEncoder(tokenizer_file(VOCABULARY), most_words=5000)
+    for text, ids in zip(texts, encoder.encode_all(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == word_tokenizer(text), text
+
+
 def test_pieces_hold_every_token_once(odd, word_tokenizer):
     rows = pack_documents(odd.where("doc_id not in (4) or doc_id is null"), length=64).collect()
     held, sequences = {}, {}
@@ -133,4 +144,9 @@ def test_cuts_are_the_cheapest():
 
         ways = [[x for k, x in enumerate(at[:-1]) if mask >> k & 1] + at[-1:] for mask in range(1 << len(at) - 1)]
         assert cost(best_cuts(at, penalty, 10, True)) == min(map(cost, ways))
+        # Without an end, the cheapest windows that leave less than one window over.
+        open_ends = [[x for k, x in enumerate(at) if mask >> k & 1] for mask in range(1, 1 << len(at))]
+        found = best_cuts(at, penalty, 10, False)
+        assert at[-1] - found[-1] < 10
+        assert cost(found) == min(cost(w) for w in open_ends if at[-1] - w[-1] < 10)
     assert powers_of_two(5, 5 + 22) == [21, 25, 27]

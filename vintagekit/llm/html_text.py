@@ -6,7 +6,8 @@ names an advert, a notice or reader comments, unless they hold the article itsel
 length and its commas to its ancestors, fewer the farther up, and a container's points are
 discounted by the share of its text that lies in links.  The best container wins, or the
 whole article or main element around it, together with those of its siblings that are text
-and not links.
+and not links.  Without such an element, headings and longer texts in neighbouring branches
+of the page belong to it as well.
 """
 
 from __future__ import annotations
@@ -50,13 +51,15 @@ WHOLE_NOISE = re.compile(r"(?:^|\s)(?:(?:site-|page-)?header|top-?bar|comments?|
 #: An element named so stays if it holds more than this share of the text, or than the second where
 #: the whole name says so or an article stands elsewhere.
 MOST, NEARLY_ALL = 0.5, 0.9
-PARAGRAPHS = frozenset("p pre blockquote li td dd h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li td dd".split())
 
 #: Elements nested deeper become siblings, as in browsers.
 DEEPEST = 512
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'){0,400}+)>|<[!?/a-zA-Z][^>]*>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CAPITAL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
@@ -76,7 +79,7 @@ def _noise_name(name: str, attributes: str) -> tuple[str, bool] | None:
     """The word in an element's class, id or role that names something beside the article,
     and whether it is a whole name."""
     marks = NOISE if name not in ("article", "main") else WHOLE_NOISE
-    named = [m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(attributes)]
+    named = [_CAPITAL.sub("-", m[1] or m[2] or m[3] or "") for m in _NAMED.finditer(attributes)]
     whole = next(filter(None, map(WHOLE_NOISE.search, named)), None)
     found = whole or next(filter(None, map(marks.search, named)), None)
     return (found[0].strip(" \t\r\n_-").lower(), whole is not None) if found else None
@@ -225,17 +228,22 @@ def best_containers(root: Node) -> list[Node]:
     while up := up.parent:
         if up.tag in ("article", "main"):
             best = up
-    if best.parent is None:
-        return [best]
     least = max(5.0, 0.2 * max(map(score, scored)))
-    chosen = []
-    for node in best.parent.children:
-        if node is best:
-            chosen.append(node)
-        elif isinstance(node, Node) and not node.noise and chars.get(node):
-            dense = linked[node] / chars[node]
-            if score(node) >= least or (dense < 0.25 if chars[node] > 80 else dense == 0):
-                chosen.append(node)
+
+    def belongs(node: Node | str, beside: bool) -> bool:
+        if not isinstance(node, Node) or node.noise or not chars.get(node):
+            return False
+        dense = linked[node] / chars[node]
+        if score(node) >= least or chars[node] > 80 and dense < 0.25:
+            return True
+        return dense == 0 and chars[node] <= 80 and (beside or node.tag in HEADINGS)
+
+    # Beside the best container short texts belong, too; in branches farther up only headings and longer ones.
+    chosen, at, whole = [best], best, best.tag in ("article", "main")
+    while at.parent and (at is best or not whole):
+        place = at.parent.children.index(at)
+        before, after = ([c for c in part if belongs(c, at is best)] for part in (at.parent.children[:place], at.parent.children[place + 1 :]))
+        chosen, at = [*before, *chosen, *after], at.parent
     return chosen
 
 

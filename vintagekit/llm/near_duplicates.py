@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit.llm.arrow_rows import slices, stored, texts
+from vintagekit.llm.word_ids import only_words
 from vintagekit.operators.graph import components
 from vintagekit.sources.tables import read_table
 
@@ -44,6 +45,9 @@ MOST_OUTSIDERS = 32
 #: About so many nodes, and shingles, make one side of a block.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 
+#: Word hashes kept by one Python worker, about 150 bytes each.
+MOST_HASHES = 250_000
+
 _BINS = BANDS * ROWS
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x94D049BB133111EB, 0xBF58476D1CE4E5B9], np.uint64)
@@ -62,7 +66,7 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) > 1_000_000:
+        if len(self) > MOST_HASHES:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -125,6 +129,7 @@ def signatures(docs: DataFrame, words: int, *, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
+        only_words(_HASHES)
         for batch in slices(batches):
             sets = [shingles(t, words) for t in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([
@@ -141,6 +146,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, t
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        only_words(_HASHES)
         for batch in slices(batches):
             sets = [shingles(t, words).view(np.int64) for t in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], schema=schema)

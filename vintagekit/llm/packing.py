@@ -64,7 +64,7 @@ def best_cuts(positions: list[int], penalties: list[int], length: int, last: boo
     j = len(positions) - 1
     if not last:
         first = next(k for k, at in enumerate(positions) if at > positions[-1] - length)
-        j = min(range(max(1, first), len(positions)), key=lambda k: cost[k] + positions[k])
+        j = min(range(max(1, first), len(positions)), key=cost.__getitem__)
     cuts = []
     while j:
         cuts.append(positions[j])

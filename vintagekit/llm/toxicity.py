@@ -174,7 +174,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], *
 def with_categories(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", most: int = MOST_EXAMPLES) -> DataFrame:
     """Labels with one column for each of ``CATEGORIES``: texts labelled toxic that hold an
     insult, those that hold a word of contempt, and all that are labelled toxic."""
-    known = labels.where("toxic is not null").orderBy(F.xxhash64(id_col), id_col).limit(most)
+    known = labels.select(id_col, "toxic").where("toxic is not null").orderBy(F.xxhash64(id_col), id_col).limit(most)
     text = F.lower(F.coalesce("text", F.lit("")))
     has = lambda words: ((F.col("toxic") == 1) & text.rlike(rf"\b({'|'.join(words)})\b")).cast("int")
     return docs.select(id_col, "text").join(F.broadcast(known), id_col).select(

@@ -92,8 +92,10 @@ def url_verdicts(pages: DataFrame, url_col: str = "url", *, keep: Sequence[str]
     """``keep`` columns, then ``host, path, rule, verdict`` for every row.
 
     Null, empty and malformed URLs have an empty host and path, fit no rule and hold no
-    term, so they are allowed.  Repeated rows are judged alike and all stay.
+    term, so they are allowed.  Repeated rows are judged alike and all stay.  A kept column
+    named like a result gives way to it.
     """
+    keep = [c for c in keep if c not in ("host", "path", "rule", "verdict")]
     strict, soft = tuple(strict), tuple(soft)
 
     @F.pandas_udf("string")

@@ -3,7 +3,8 @@
 Word-level vocabularies drop white space, so the ids of a text are the ids of its
 blank-separated words in a row.  A task therefore encodes each distinct word once and
 keeps its ids; a text is then a series of dictionary lookups.  The kept words are
-bounded: beyond ``MOST_WORDS`` the dictionary starts anew.
+bounded: beyond ``MOST_WORDS`` the dictionary starts anew.  Python workers outlive their
+tasks, so an operator that starts to keep words first drops those of all others.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words kept by one Python worker, about 200 bytes each.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,6 +24,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_KEPT: list[dict] = []
+
+
+def only_words(*kept: dict) -> None:
+    """Empty all other dictionaries that operators keep in this Python worker."""
+    for other in _KEPT:
+        if not any(other is k for k in kept):
+            other.clear()
+    _KEPT[:] = kept
+
+
 class WordEncoder:
     """Texts to ids, as little-endian unsigned 32-bit integers in ``bytes``."""
 
@@ -41,17 +53,26 @@ class WordEncoder:
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        self.letters: dict[str, bool] = {}
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _is_letter(self, c: str) -> bool:
+        """Whether the tokenizer, too, takes ``c`` for a letter: it joins the letters around
+        it and no stop behind it.  The lower-case form of some letters ends in a mark."""
+        if c not in self.letters:
+            joined = self.ends_word[np.frombuffer(self._direct(f"a{c}a"), "<u4")].sum() == 1
+            self.letters[c] = bool(joined and self._direct(f"{c},") == self._direct(c) + self._direct(","))
+        return self.letters[c]
+
     def _learn(self, new: set[str]) -> None:
         """Encode new words.  Words of letters, with or without stops or commas behind
         them, share one call: each gives exactly one run that closes with a word end."""
         plain: dict[str, list[str]] = {}
         for word in new:
             core = word.rstrip(".,")
-            if core.isalpha():
+            if core.isascii() and core.isalpha() or core.isalpha() and all(map(self._is_letter, core)):
                 plain.setdefault(core, []).append(word)
             else:
                 self.words[word] = self._direct(word)
@@ -61,7 +82,7 @@ class WordEncoder:
         raw = ids.tobytes()
         if len(ends) == len(cores):
             pieces = [raw[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
-        else:  # a letter whose lower-case form is not one letter
+        else:
             pieces = [self._direct(core) for core in cores]
         for core, piece in zip(cores, pieces):
             for word in plain[core]:
@@ -72,6 +93,7 @@ class WordEncoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, the same as encoding the whole text at once."""
+        only_words(self.words)
         out = []
         for text in texts:
             if len(self.words) > self.most_words:
