@@ -6,10 +6,11 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from vintagekit.plans.store_jobs import stage_history
 from vintagekit.session import fresh_dir
-from vintagekit.sources.sinks import csv_lines, read_csv_lines, write_csv
+from vintagekit.sources.sinks import csv_lines, read_csv_lines, write_csv, write_csv_file
 
 # Made-up rows for the test: fields needing quotes, NULL and '' both present.
 ROWS = [
@@ -69,3 +70,15 @@ def test_run_keeps_intermediates_and_refuses_to_replace(spark, sf001):
     run_growth_map(spark, sf001, f"{root}/map_csv", keep_dir=f"{root}/keep", force=True)
     lines = read_csv_lines(spark, f"{root}/map_csv")
     assert lines.count() == n_rows + 1
+
+
+def test_one_file_equals_pythons_writer(spark, tmp_path):
+    rows = [(str(k), c) for k in range(40) for c in ("", "a,b", 'say "x"', "two\r\nlines", " 01 ")]
+    path = tmp_path / "out" / "rows.csv"
+    write_csv_file(spark.createDataFrame(rows, "k string, c string").repartition(5).sort(F.col("k").cast("int"), "c"), str(path))
+    want = io.StringIO()
+    csv.writer(want).writerows([("k", "c"), *sorted(rows, key=lambda r: (int(r[0]), r[1]))])
+    assert path.read_bytes().decode() == want.getvalue()
+    assert [f.name for f in path.parent.iterdir() if not f.name.startswith(".")] == ["rows.csv"]
+    with pytest.raises(FileExistsError):
+        write_csv_file(spark.createDataFrame(rows, "k string, c string"), str(path))
