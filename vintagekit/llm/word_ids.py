@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 
@@ -53,7 +54,7 @@ class WordEncoder:
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
-        self.letters: dict[str, bool] = {}
+        self.letters = set(ascii_letters)
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -63,8 +64,9 @@ class WordEncoder:
         it and no stop behind it.  The lower-case form of some letters ends in a mark."""
         if c not in self.letters:
             joined = self.ends_word[np.frombuffer(self._direct(f"a{c}a"), "<u4")].sum() == 1
-            self.letters[c] = bool(joined and self._direct(f"{c},") == self._direct(c) + self._direct(","))
-        return self.letters[c]
+            if joined and self._direct(f"{c},") == self._direct(c) + self._direct(","):
+                self.letters.add(c)
+        return c in self.letters
 
     def _learn(self, new: set[str]) -> None:
         """Encode new words.  Words of letters, with or without stops or commas behind
@@ -72,7 +74,7 @@ class WordEncoder:
         plain: dict[str, list[str]] = {}
         for word in new:
             core = word.rstrip(".,")
-            if core.isascii() and core.isalpha() or core.isalpha() and all(map(self._is_letter, core)):
+            if core.isalpha() and (self.letters.issuperset(core) or all(map(self._is_letter, core))):
                 plain.setdefault(core, []).append(word)
             else:
                 self.words[word] = self._direct(word)
@@ -99,7 +101,7 @@ class WordEncoder:
             if len(self.words) > self.most_words:
                 self.words.clear()
             known, words = self.words, text.replace("\n", " ").split(" ")
-            new = {w for w in words if w not in known}
+            new = set(words).difference(known)
             if new:
                 self._learn(new)
             out.append(b"".join(map(known.__getitem__, words)))
