@@ -6,7 +6,7 @@ import csv
 
 from pyspark.sql import functions as F
 
-from vintagekit.operators.sorting import with_sorted_position
+from vintagekit.operators.sorting import placed_by_range, with_sorted_position
 from vintagekit.plans.audit_jobs import stratified_release_sample
 from vintagekit.session import fresh_dir
 from vintagekit.sources.csv_lines import split_fields
@@ -22,6 +22,17 @@ def test_positions_are_exact_on_many_rows(spark):
     assert tuple(found) == (n, 1, n)
 
 
+def test_a_very_common_key_spreads_over_tasks(spark):
+    """Half of the rows are equal in all columns."""
+    n = 200_000
+    rows = spark.range(n, numPartitions=5).select(F.when(F.col("id") % 2 == 0, F.lit(70_001)).otherwise(F.col("id")).alias("k"))
+    sizes = [r["count"] for r in placed_by_range(rows, ["k"], 8).groupBy("_pid").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * n / 8
+    found = with_sorted_position(rows, ["k"]).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(1, n + 1))
+    assert [r.k for r in found] == sorted(r.k for r in found)
+
+
 def test_sample_is_the_same_for_any_split(spark, sf001):
     path = f"{sf001}/release_rows.parquet"
     target = fresh_dir(spark, "sample")

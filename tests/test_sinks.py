@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from vintagekit.plans.store_jobs import stage_history
 from vintagekit.session import fresh_dir
+from vintagekit.sources import snapshots
 from vintagekit.sources.sinks import csv_lines, read_csv_lines, write_csv, write_csv_file
+from vintagekit.sources.snapshots import read_table_at, write_table
 
 # Made-up rows for the test: fields needing quotes, NULL and '' both present.
 ROWS = [
@@ -55,6 +57,26 @@ def test_stage_table_refuses_then_replaces(spark):
     assert stage_history(df.filter("vintage = 'R2021Q2'"), path, replace=True).count() == 1
 
 
+def test_stopped_replacement_leaves_the_old_table(spark, monkeypatch):
+    df = spark.createDataFrame([("R2020Q1", 1), ("R2021Q2", 2)], "vintage string, x long")
+    path = fresh_dir(spark, "snapshot-test")
+    with pytest.raises(FileNotFoundError):
+        read_table_at(spark, path)
+    write_table(df, path)
+    held = lambda: sorted(tuple(r) for r in read_table_at(spark, path, df.schema).collect())
+    broken = F.when(F.col("x") == 2, F.raise_error("stopped").cast("long")).otherwise(F.col("x"))
+    with pytest.raises(Exception, match="stopped"):  # half way through the rows
+        write_table(df.withColumn("x", broken), path, replace=True)
+    with monkeypatch.context() as m:  # all rows written, but not committed
+        m.setattr(snapshots, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write_table(df.limit(1), path, replace=True)
+    assert held() == [("R2020Q1", 1), ("R2021Q2", 2)]
+    before = read_table_at(spark, path, df.schema)
+    write_table(before.where("x = 2"), path, replace=True)  # made from the table that it replaces
+    assert held() == [("R2021Q2", 2)] and before.count() == 2
+
+
 def test_run_keeps_intermediates_and_refuses_to_replace(spark, sf001):
     from vintagekit.plans.map_jobs import growth_map_job
     from vintagekit.plans.run import run_growth_map

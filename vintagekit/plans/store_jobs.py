@@ -24,7 +24,8 @@ from vintagekit.plans.sql_text import DATE_RELEASE_SQL, FIRST_APPEARANCE_ROWS_SQ
 from vintagekit.sources import csv_lines as C
 from vintagekit.operators.releases import pending
 from vintagekit.session import fresh_dir
-from vintagekit.sources.sinks import read_table_at, write_csv, write_table
+from vintagekit.sources.sinks import write_csv
+from vintagekit.sources.snapshots import read_table_at, write_table
 from vintagekit.sources.tables import read_table
 
 STAGED_COLUMNS = (
@@ -37,7 +38,8 @@ def stage_history(history: DataFrame, path: str, replace: bool = False) -> DataF
     """Keep the history as a table partitioned by release and return it read back.
 
     Writing to an existing target fails and leaves it unchanged unless
-    ``replace`` is set, in which case the target holds only the new rows.
+    ``replace`` is set, in which case the target holds only the new rows once
+    they are all written, and the old ones until then.
     """
     write_table(history, path, ("vintage",), replace=replace)
     return read_table_at(history.sparkSession, path, history.schema)
