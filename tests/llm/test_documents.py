@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vintagekit.llm.arrow_rows import stored
 from vintagekit.llm.html_text import extract_text, main_text
 from vintagekit.llm.near_duplicates import drop_copies, near_duplicates, shingles
 from vintagekit.llm.near_vectors import near_vectors
-from vintagekit.llm.quality_rules import judged_apart, measure, quality_verdicts, rejects_few
+from vintagekit.llm.quality_rules import certified_cutoffs, judged_apart, measure, quality_verdicts, rejects_few
 from vintagekit.llm.toxicity import CATEGORIES, terms, toxicity_chain, toxicity_scores
 from vintagekit.llm.url_filter import url_verdicts
 
@@ -97,8 +98,8 @@ def test_cutoffs_hold_their_promise(spark, docs):
 
 
 def test_languages_with_few_good_documents_share_cutoffs(spark, docs):
-    """Made-up texts; the second and third language have 405 good ones each."""
-    assert judged_apart({"a": 2000, "b": 450, "c": 300}, 0.01, 0.05) == ["a"] and judged_apart({"a": 100}, 0.01, 0.05) == []
+    """Made-up texts; the second and third language have 405 good ones each, half of them for the test."""
+    assert judged_apart({"a": 1000, "b": 400, "c": 300}, 0.01, 0.05) == ["a"] and judged_apart({"a": 100}, 0.01, 0.05) == []
     rng = random.Random(7)
     rows = [(i, " ".join(f"w{rng.randrange(10**6)}" + "##" * (i % 10 == 9) for _ in range(60))) for i in range(1800)]
     table = docs(rows).withColumn("lang", F.when(F.col("doc_id") < 900, "en").when(F.col("doc_id") < 1350, "de").otherwise("fr"))
@@ -106,6 +107,27 @@ def test_languages_with_few_good_documents_share_cutoffs(spark, docs):
     assert {r.doc_id for r in quality_verdicts(table, labels).where("kept").collect()} == {i for i, _ in rows if i % 10 < 9}
 
 
+def test_all_cutoffs_together_keep_the_promise(spark):
+    """Made-up measures: each of the five rates is high in 0.4% of the good documents, in different ones,
+    so that three rules would reject more than the 1% allowed."""
+    bad = F.col("id") % 6 == 0
+    high = lambda seed: F.when(bad | (F.rand(seed) < 0.004), 40).otherwise(0)
+    rows = spark.range(72_000, numPartitions=4).select(
+        F.col("id").alias("doc_id"), (F.col("id") / 24_000).cast("int").cast("string").alias("stratum"), F.lit(100).alias("n_words"),
+        F.lit(100).alias("n_lines"), (~bad).cast("int").alias("quality"),
+        *[high(k).alias(m) for k, m in enumerate(["n_symbols", "n_dup_lines", "n_repeat_words", "n_echoes", "n_capitals"])])
+    rows = stored(rows, "measures")
+    found = certified_cutoffs(rows.drop("quality"), rows.select("doc_id", "quality"))
+    assert len(found) == 3 and all(1 <= len(rules) <= 2 for rules in found.values())
+
+
+def test_quality_of_odd_documents(spark, odd):
+    labels = spark.createDataFrame([(7, 1), (8, None), (None, 0), (4, 1), (4, 0)], "doc_id long, quality int")
+    rows = quality_verdicts(odd, labels).collect()
+    assert len(rows) == odd.count() and not any(r.kept for r in rows) and all(r.base_failed for r in rows)
+    assert quality_verdicts(odd.limit(0), labels).count() == 0 == quality_verdicts(odd, labels.limit(0)).where("kept").count()
+
+
 def test_toxic_texts_are_found_on_held_out_rows(spark, docs):
     """Insults here are made up for the test."""
     rng = random.Random(8)

@@ -7,26 +7,28 @@ cutoffs come from documents labelled good or bad:
 
 * strata (languages) are judged apart, over all labelled documents of the table; those with
   too few good documents for that are judged together, as one stratum;
-* a cutoff may be used only if an exact binomial test shows, at the error level, that it
-  rejects fewer than ``FALSE_REJECTIONS`` of the good documents of its stratum;
-* cutoffs are tested from the loosest down and testing stops at the first failure, so
-  that only strata and rules multiply the tests; the error level is divided by both;
-* among the certified cutoffs the one with the best balance of bad and good documents
-  rejected is taken, the loosest of equals.
-
-For strata judged together the promise is coarser: it holds for their good documents as a
-whole, and a single one of them may lose a larger share.  Where even together they have too
-few good documents to certify anything, they keep the base rules only.
+* a hash of the document ids splits the labelled ones into two halves.  The first half
+  proposes: for each rate the cutoff with the best balance of bad and good documents rejected,
+  the loosest of equals, and the rates in order of that balance;
+* the second half decides: an exact binomial test must show, at the error level, that all
+  rules taken so far *together* reject fewer than ``FALSE_REJECTIONS`` of the good documents of
+  the stratum.  Rules are added in the proposed order until the first failure, so that only
+  the strata multiply the tests; the error level is divided by their number.
+
+The promise therefore holds for everything that cutoffs reject in a stratum, not rule by rule.
+For strata judged together it is coarser: it holds for their good documents as a whole, and a
+single one of them may lose a larger share.  Where even together they have too few good
+documents to certify anything, they keep the base rules only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit.llm.arrow_rows import keep_rows, slices, stored, texts
@@ -44,7 +46,7 @@ RATES = {
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_echoes", "n_capitals")
 CUTOFFS = tuple(k / 20 for k in range(19, 0, -1))  # loosest first
-#: Good documents that one rule may reject in a stratum, and the chance that any such promise fails.
+#: Good documents that all cutoffs together may reject in a stratum, and the chance that any such promise fails.
 FALSE_REJECTIONS, ERROR_LEVEL = 0.01, 0.05
 #: A good document lost weighs as much as so many bad ones kept.
 GOOD_WEIGHT = 20
@@ -119,47 +121,69 @@ def judged_apart(good: Mapping[str, int], most: float, error_level: float) -> li
     """The strata with enough good documents for cutoffs of their own, when all others share one more set of tests."""
     ranked = sorted(good, key=lambda s: (-good[s], s))
     for n in range(len(ranked), 0, -1):
-        tests = (n + (n < len(ranked))) * len(RATES)
-        if rejects_few(0, good[ranked[n - 1]], most, error_level / tests):
+        if rejects_few(0, good[ranked[n - 1]], most, error_level / (n + (n < len(ranked)))):
             return ranked[:n]
     return []
 
 
+def _balance(good: int, bad: int) -> int:
+    return bad - GOOD_WEIGHT * good
+
+
+def proposed_cutoffs(cells: Iterable[Row]) -> list[tuple[str, float]]:
+    """(rate, cutoff) with the best balance for each rate that has a good one, best first.
+
+    ``cells`` count ``good`` and ``bad`` documents by ``rate`` and by how many cutoffs they lie ``above``.
+    """
+    cells, found = list(cells), []
+    for rate in RATES:
+        # CUTOFFS descend: a row above cutoff k is above all stricter ones, so its cell is len(CUTOFFS) - k or more.
+        over = [[r for r in cells if r.rate == rate and r.above >= len(CUTOFFS) - k] for k in range(len(CUTOFFS))]
+        balances = [_balance(sum(r.good for r in rows), sum(r.bad for r in rows)) for rows in over]
+        best = max(balances)
+        if best > 0:
+            found.append((best, rate, CUTOFFS[balances.index(best)]))
+    return [(rate, cutoff) for _, rate, cutoff in sorted(found, key=lambda f: -f[0])]
+
+
 def certified_cutoffs(measures: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "quality",
                       false_rejections: float = FALSE_REJECTIONS, error_level: float = ERROR_LEVEL,
                       ) -> dict[str, dict[str, float]]:
     """{stratum: {rate: cutoff}} from all labelled rows that pass the base rules.
 
-    Spark counts good and bad rows by stratum, rate and cutoff cell; only these counts
-    reach the driver, one row for each cell.  Rows without a label don't count, and a
-    document labelled twice counts twice.
+    Spark counts good and bad rows by stratum, rate and cutoff cell, then good rows by the
+    first proposed rule that rejects them; only these counts reach the driver.  Rows without
+    a label don't count, and a document labelled twice counts twice, in one half.
     """
-    held = measures.join(labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).alias("_good"))
-                         .where("_good is not null"), "doc_id")
-    held = held.where((F.col("n_words") >= LEAST_WORDS) & (F.col("n_repeat_words") <= MOST_REPEATED * F.col("n_words")))
+    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).alias("_good")).where("_good is not null")
+    passed = (F.col("n_words") >= LEAST_WORDS) & (F.col("n_repeat_words") <= MOST_REPEATED * F.col("n_words"))
+    held = stored(measures.join(known, "doc_id").where(passed).withColumn("_tests", F.xxhash64("doc_id") % 2 == 0), "quality-labelled")
+    good, bad = F.count(F.when(F.col("_good") == 1, 1)).alias("good"), F.count(F.when(F.col("_good") != 1, 1)).alias("bad")
+
+    sizes = {r.stratum: r.good for r in held.groupBy("stratum").agg(F.count(F.when(F.col("_tests") & (F.col("_good") == 1), 1)).alias("good")).collect()}
+    apart = judged_apart(sizes, false_rejections, error_level)
+    groups = [{s} for s in apart] + [g for g in [sizes.keys() - set(apart)] if g]
+
     cells = F.array(*[F.struct(F.lit(name).alias("rate"), sum(
         (F.col(part) > F.col(whole) * c).cast("int") for c in CUTOFFS).alias("above")) for name, (part, whole) in RATES.items()])
-    counts = held.select("stratum", "_good", F.inline(cells)).groupBy("stratum", "rate", "above").agg(
-        F.count(F.when(F.col("_good") == 1, 1)).alias("good"), F.count(F.when(F.col("_good") != 1, 1)).alias("bad")).collect()
-    good_rows = {s: sum(r.good for r in counts if (r.stratum, r.rate) == (s, next(iter(RATES)))) for s in {r.stratum for r in counts}}
-    apart = judged_apart(good_rows, false_rejections, error_level)
-    groups = [{s} for s in apart] + [g for g in [good_rows.keys() - set(apart)] if g]
-    level = error_level / max(1, len(groups) * len(RATES))
-    out: dict[str, dict[str, float]] = {s: {} for s in good_rows}
-    for group in groups:
-        for rate in RATES:
-            rows = [r for r in counts if r.stratum in group and r.rate == rate]
-            best = 0
-            for k, cutoff in enumerate(CUTOFFS):
-                # CUTOFFS descend: a row above cutoff k is above all stricter ones, so its cell is len(CUTOFFS) - k or more.
-                above = [r for r in rows if r.above >= len(CUTOFFS) - k]
-                good, bad = sum(r.good for r in above), sum(r.bad for r in above)
-                if not rejects_few(good, sum(r.good for r in rows), false_rejections, level):
-                    break
-                if bad - GOOD_WEIGHT * good > best:
-                    best = bad - GOOD_WEIGHT * good
-                    for stratum in group:
-                        out[stratum][rate] = cutoff
+    counts = held.where("not _tests").select("stratum", "_good", F.inline(cells)).groupBy("stratum", "rate", "above").agg(good, bad).collect()
+    rules = [proposed_cutoffs(r for r in counts if r.stratum in group) for group in groups]
+
+    first = F.lit(None).cast("int")  # the first rule that rejects a row, in the order of its group
+    for group, proposed in zip(groups, rules):
+        for k, (rate, cutoff) in reversed(list(enumerate(proposed))):
+            part, whole = RATES[rate]
+            first = F.when(F.col("stratum").isin(*group) & (F.col(part) > F.col(whole) * cutoff), k).otherwise(first)
+    lost = held.where("_tests and _good = 1").groupBy("stratum", first.alias("rule")).count().where("rule is not null").collect()
+
+    out: dict[str, dict[str, float]] = {s: {} for s in sizes}
+    for group, proposed in zip(groups, rules):
+        for k, (rate, cutoff) in enumerate(proposed):
+            rejected = sum(r["count"] for r in lost if r.stratum in group and r.rule <= k)
+            if not rejects_few(rejected, sum(sizes[s] for s in group), false_rejections, error_level / len(groups)):
+                break
+            for stratum in group:
+                out[stratum][rate] = cutoff
     return out
 
 
