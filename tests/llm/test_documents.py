@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import ODD
 from vintagekit.llm.arrow_rows import stored
 from vintagekit.llm.html_text import extract_text, main_text
 from vintagekit.llm.near_duplicates import drop_copies, near_duplicates, shingles
@@ -215,18 +216,24 @@ def test_url_rules_and_words(spark):
     assert url_verdicts(urls, keep=["url", "host"]).where("host = 'x.com'").count() == 1
 
 
-def test_terms_hold_shared_beginnings_and_lists():
+def test_terms_hold_shared_beginnings():
     found = terms("Scumbag scummy, ordinary idiot. Ordinary")
-    assert {"scum*", "scum**", "ordi*", "ordina*", "idiot", "<insult>"} <= found
-    assert "ordi**" not in found and "<contempt>" not in found and terms("") == set()
-
-
-def test_listed_words_count_when_the_sample_lacks_them(spark, docs):
-    """Made-up texts: the labelled ones show two insults, the unlabelled one a third."""
-    rng = random.Random(8)
-    rows = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(30)) + (["", " idiot", " moron"][i % 3])) for i in range(150)]
-    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i, _ in rows], "doc_id long, toxic int")
-    table = docs([*rows, (900, "w1 w2 you clown"), (901, "w1 w2 you friend")])
-    kept = {r.doc_id: r.kept for r in toxicity_scores(table, toxicity_chain(table, labels)).collect()}
-    assert not kept[900] and kept[901]
-    assert all(kept[i] == (i % 3 == 0) for i, _ in rows)
+    assert {"scum*", "scum**", "ordi*", "ordina*", "idiot"} <= found
+    assert "ordi**" not in found and terms("") == set()
+
+
+def test_toxic_texts_of_two_languages_become_kinds(spark, docs):
+    """Insults, in two languages, are made up for the test; odd texts and labels are among the rows."""
+    rng = random.Random(9)
+    rude = (("zorf", "quib", "mardle"), ("brülk", "ösk", "tränzig"))
+    rows = [(i, " ".join([f"w{rng.randrange(300)}" for _ in range(30)] + rng.sample(rude[i % 2], 2 * (i % 6 < 2)))) for i in range(100, 1300)]
+    labels = spark.createDataFrame([*((i, int(i % 6 < 2)) for i, _ in rows if i < 700), (1, 0), (2, None), (None, 1), (None, None)],
+                                   "doc_id long, toxic int")
+    table = docs([*rows, *ODD])
+    chain = toxicity_chain(table, labels)
+    found = toxicity_scores(table, chain).collect()
+    assert len(found) == len(rows) + len(ODD)
+    assert all(r.kept == (r.doc_id is None or r.doc_id < 100 or r.doc_id % 6 > 1) for r in found)
+    sides = {(r.doc_id % 2, r.kind_1 > r.kind_2) for r in found if not r.kept}
+    assert len(sides) == 2 and len({k for _, k in sides}) == 2
+    assert toxicity_scores(table.limit(0), chain).count() == 0

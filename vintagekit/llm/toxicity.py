@@ -5,11 +5,13 @@ and the probabilities of all earlier categories.  For training, these probabilit
 predicted out of fold, so that a later model learns from values as uncertain as those
 it gets for new texts.
 
-Terms are whole words, word beginnings, which catch inflected and compound forms, beginnings
-that several different words share, and the names of word lists of which a text holds a word,
-so that a list counts for all its words even where the sample shows only some.  Spark counts the terms of
-the labelled sample and keeps those that tell toxic from other texts beyond doubt; the
-models over these few terms are fitted on the driver.
+Where texts are labelled toxic or not and nothing more, the earlier categories are learned
+too: two kinds of toxic text, split where the terms of the labelled toxic texts differ most.
+
+Terms are whole words, word beginnings, which catch inflected and compound forms, and beginnings
+that several different words share.  Spark counts the terms of the labelled sample and keeps
+those that tell toxic from other texts beyond doubt; the models over these few terms are
+fitted on the driver.  No word is given in advance, so every language is learned alike.
 Scoring reads whole texts in one pass.
 """
 
@@ -36,20 +38,17 @@ LEAST_EVIDENCE = 24
 PREFIXES = (4, 6)  # letters in a word beginning
 FOLDS = 3
 RIDGE = 0.01
-#: First categories of the chain, as words that mark a text labelled toxic; the last is the label itself.
-INSULTS = ("idiot", "moron", "loser", "clown", "scum")
-CONTEMPT = ("pathetic", "worthless", "disgusting", "trash", "stupid")
-CATEGORIES = ("insult", "contempt", "toxic")
-LISTS = {"<insult>": frozenset(INSULTS), "<contempt>": frozenset(CONTEMPT)}
+#: The chain for tables that label toxicity only: two learned kinds, then the label itself.
+CATEGORIES = ("kind_1", "kind_2", "toxic")
 
 _WORD = re.compile(r"\w+")
 
 
 def terms(text: str) -> set[str]:
-    """Different lower-case words of a text, the beginnings of longer ones (``abcd*``, and
-    ``abcd**`` where several words share one), and the lists it touches."""
+    """Different lower-case words of a text and the beginnings of longer ones (``abcd*``, and
+    ``abcd**`` where several words share one)."""
     words = set(_WORD.findall(text.lower()))
-    found = words | {name for name, listed in LISTS.items() if words & listed}
+    found = set(words)
     for size in PREFIXES:
         for start, n in Counter(w[:size] for w in words if len(w) > size).items():
             found.add(start + "*")
@@ -116,6 +115,16 @@ def best_cutoff(p: np.ndarray, y: np.ndarray) -> float:
     return float((edges[k] + edges[k + 1]) / 2)
 
 
+def kinds(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Two 0/1 columns that part the toxic rows by the sign of their first principal component."""
+    held = x[toxic == 1]
+    centred = held - held.mean(0)
+    side = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1] > 0 if x.shape[1] else np.zeros(len(held), bool)
+    out = np.zeros((len(x), 2))
+    out[toxic == 1] = np.column_stack([side, ~side])
+    return out
+
+
 def fit_chain(x: np.ndarray, y: np.ndarray, fold: np.ndarray, names: Sequence[str]) -> Chain:
     """Fit one model a column of ``y``, in order; ``fold`` numbers the rows' folds."""
     earlier, weights = np.empty((len(x), 0)), []
@@ -131,7 +140,8 @@ def fit_chain(x: np.ndarray, y: np.ndarray, fold: np.ndarray, names: Sequence[st
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], *, id_col: str = "doc_id",
                 text_col: str = "text", most_examples: int = MOST_EXAMPLES) -> Chain | None:
-    """Fit a chain on documents labelled 0 or 1 in the columns ``categories``, in order.
+    """Fit a chain on documents labelled 0 or 1 in the columns ``categories``, in order; a
+    single one gets its two ``kinds`` as earlier categories.
 
     At most ``most_examples`` labelled rows are used.  Rows with a null label are left out,
     and texts with the same terms and labels count once.
@@ -168,22 +178,14 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], *
     for k, r in enumerate(rows):
         x[k, [where[t] for t in r.terms]] = 1
     y = np.array([[r[c] for c in categories] for r in rows], float)
+    if len(categories) == 1:
+        y = np.column_stack([kinds(x, y[:, 0]), y])
     return fit_chain(x, y, np.array([r.row % FOLDS for r in rows]), chosen)
 
 
-def with_categories(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", most: int = MOST_EXAMPLES) -> DataFrame:
-    """Labels with one column for each of ``CATEGORIES``: texts labelled toxic that hold an
-    insult, those that hold a word of contempt, and all that are labelled toxic."""
-    known = labels.select(id_col, "toxic").where("toxic is not null").orderBy(F.xxhash64(id_col), id_col).limit(most)
-    text = F.lower(F.coalesce("text", F.lit("")))
-    has = lambda words: ((F.col("toxic") == 1) & text.rlike(rf"\b({'|'.join(words)})\b")).cast("int")
-    return docs.select(id_col, "text").join(F.broadcast(known), id_col).select(
-        id_col, has(INSULTS).alias("insult"), has(CONTEMPT).alias("contempt"), F.col("toxic").cast("int").alias("toxic"))
-
-
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> Chain | None:
     """The chain over ``CATEGORIES``, from stored documents and their toxic labels."""
-    return train_chain(docs, stored(with_categories(docs, labels), "toxicity-labels"), CATEGORIES)
+    return train_chain(docs, labels, CATEGORIES[-1:])
 
 
 def toxicity_scores(docs: DataFrame, chain: Chain | None, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
