@@ -11,6 +11,7 @@ from vintagekit.plans.first_appearance_store import FirstAppearanceStore, first_
 from vintagekit.plans.history_store import INGEST_COLUMNS, HistoryStore
 from vintagekit.session import fresh_dir
 from vintagekit.sources import csv_lines as C
+from vintagekit.sources.snapshots import read_table_at, write_table
 from vintagekit.sources.tables import read_table
 
 HIST_COLS = ["vintage", "source_file", "institution", "degree_level", "y1_ipeds_count", "label_institution"]
@@ -146,3 +147,17 @@ def test_later_file_of_merged_release_counts(spark):
     assert {(r.institution, r.grad_count) for r in store.published().collect()} == want
     assert not store.merge(first.union(second))
     assert store.published().count() == 3
+
+
+def test_rows_of_one_release_are_written_by_several_tasks(spark):
+    # Made-up rows, all of one release and read by one task.
+    df = spark.range(0, 200_000, 1, 1).select(F.lit("R2020Q1").alias("vintage"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    path, size = fresh_dir(spark, "pieces"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        write_table(df, path)
+    finally:
+        spark.conf.unset(size)
+    table = read_table_at(spark, path, df.schema)
+    assert len(table.inputFiles()) > 1
+    assert table.exceptAll(df).isEmpty() and table.count() == df.count()

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from vintagekit.sources.tables import read_or_empty
 
 COMMITS = "number long, version string"
+PIECES = 32
 
 
 def _last_commit(spark: SparkSession, path: str) -> tuple[int, str] | None:
@@ -45,10 +46,21 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("vintag
     if last and not replace:
         raise FileExistsError(path)
     version = uuid.uuid4().hex
+    if partition_by:
+        df = _in_small_pieces(df, partition_by)
     df.write.partitionBy(*partition_by).parquet(f"{path}/version={version}")
     _commit(spark, path, last[0] + 1 if last else 1, version)
 
 
+def _in_small_pieces(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows in tasks of bounded size, however large the files are that they come from:
+    each task sorts its rows by partition before it writes them.  One partition may be most
+    of the table, so its rows are dealt over several pieces by their content."""
+    content = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)]
+    dealt = df.withColumn("_piece", F.pmod(F.xxhash64(*content), F.lit(PIECES)))
+    return dealt.hint("rebalance", *partition_by, "_piece").drop("_piece")
+
+
 def _commit(spark: SparkSession, path: str, number: int, version: str) -> None:
     spark.createDataFrame([(number, version)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/_commits")
 
