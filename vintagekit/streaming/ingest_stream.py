@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vintagekit.operators.relational import broadcast_if_small
 from vintagekit.plans.history_store import INGEST_COLUMNS
 from vintagekit.sources import csv_lines as C
 from vintagekit.streaming.batch_sink import BatchFolders, reused_batch, run_available
@@ -51,13 +52,14 @@ def release_ingest_stream(spark: SparkSession, lines: DataFrame, root: str,
         arrived = C.headers(tokens)
         headers.write(arrived, batch_id)
         known = headers.read(before=batch_id).select("source_file", "header").unionByName(arrived)
+        # One row a file: broadcast, so that neither waiting nor arriving lines are shuffled.
         released = waiting.read(before=batch_id).select("source_file", "line_no", "line").join(
-            arrived.select("source_file"), "source_file", "left_semi")
+            broadcast_if_small(arrived.select("source_file")), "source_file", "left_semi")
         body = C.body_lines(tokens).unionByName(C.body_lines(C.tokenize(released)))
         recs = C.join_headers(body, known, INGEST_COLUMNS)
         rows.write(C.wide_rows(recs, INGEST_COLUMNS), batch_id, partition_by=("vintage",))
         quarantine.write(C.quarantined(recs), batch_id)
-        parked = C.body_lines(tokens).join(known.select("source_file"), "source_file", "left_anti")
+        parked = C.body_lines(tokens).join(broadcast_if_small(known.select("source_file")), "source_file", "left_anti")
         waiting.write(parked.select("source_file", "line_no", "line"), batch_id)
 
     return run_available(lines, f"{root}/_progress", reused_batch(on_batch), "append", processing_time)
