@@ -82,14 +82,16 @@ def new_partner_events_stream(spark: SparkSession, rows: DataFrame, root: str,
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         first = F.struct(F.col("ingested_at").alias("t"), F.col("vintage").alias("v"))
-        cand = keep_codes(df, TOTAL_ROW_CODES).groupBy(*KEYS).agg(F.min(first).alias("_f"))
+        cand = df.groupBy(*KEYS).agg(F.min(first).alias("_f"))
         known = F.struct(F.col("first_ingested_at").alias("t"), F.col("vintage").alias("v"))
         seen = events.read(before=batch_id).groupBy(*KEYS).agg(F.min(known).alias("_seen"))
         new = cand.join(seen, list(KEYS), "left").where("_seen is null or _f < _seen").select(
             *KEYS, F.col("_f.t").alias("first_ingested_at"), F.col("_f.v").alias("vintage"))
         events.write(new, batch_id)
 
-    return run_available(rows, f"{root}/_progress", reused_batch(on_batch), "append", processing_time)
+    # Only what an event needs reaches the batches, which read it once.
+    totals = keep_codes(rows, TOTAL_ROW_CODES).select(*KEYS, "ingested_at", "vintage")
+    return run_available(totals, f"{root}/_progress", on_batch, "append", processing_time)
 
 
 def new_partner_events_result(spark: SparkSession, root: str) -> DataFrame:
