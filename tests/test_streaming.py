@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from vintagekit.operators.history import first_appearance, total_counts_long
@@ -11,6 +12,7 @@ from vintagekit.session import fresh_dir
 from vintagekit.sources import csv_lines as C
 from vintagekit.sources.tables import read_table
 from vintagekit.streaming import history_streams as HS
+from vintagekit.streaming.batch_sink import STATE_PARTITIONS
 from vintagekit.streaming.ingest_stream import release_ingest_result, release_ingest_stream
 
 
@@ -105,3 +107,25 @@ def test_continuous_trigger_runs_until_stopped(spark, sf001):
         q.stop()
     total = HS.rows_per_release_result(spark, root).agg(F.sum("n_rows")).first()[0]
     assert total == rows.count()
+
+
+@pytest.mark.parametrize("start, table", [
+    (HS.landed_file_watch_stream, "landed_files"),
+    (HS.first_appearance_stream, "release_rows"),
+    (HS.rows_per_release_stream, "release_rows"),
+])
+def test_state_pieces_do_not_grow_with_the_session_partitions(spark, sf001, start, table):
+    rows = read_table(spark, sf001, table)
+    folder = fresh_dir(spark, "state-pieces-landing")
+    rows.write.parquet(folder)
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        query = start(spark, _stream(spark, folder, rows.schema), fresh_dir(spark, "state-pieces"), state_partitions=5)
+        assert spark.conf.get(name) == "40"
+        default = start(spark, _stream(spark, folder, rows.schema), fresh_dir(spark, "state-pieces"))
+    finally:
+        spark.conf.set(name, before)
+    pieces = [q.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] for q in (query, default)]
+    assert pieces == [5, STATE_PARTITIONS]

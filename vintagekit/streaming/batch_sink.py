@@ -14,7 +14,8 @@ values stay as written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vintagekit.sources.tables import read_or_empty
 
+#: Pieces in which a stream keeps the state of a built-in aggregation.
+STATE_PARTITIONS = 16
+
 
 class BatchFolders:
     """Per-batch output folders of one named result under ``root``."""
@@ -91,9 +95,23 @@ def reused_batch(on_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFr
     return handler
 
 
+@contextmanager
+def _at_most_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Queries started inside deal rows to at most ``most`` shuffle partitions."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    if most is not None and int(before) > most:
+        spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_available(stream: DataFrame, checkpoint: str,
                   on_batch: Callable[[DataFrame, int], None],
-                  output_mode: str = "update", processing_time: str | None = None) -> StreamingQuery:
+                  output_mode: str = "update", processing_time: str | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Run a stream through ``on_batch`` with its progress kept in ``checkpoint``.
 
     By default everything available now is processed, batch by batch, and the
@@ -101,11 +119,18 @@ def run_available(stream: DataFrame, checkpoint: str,
     limits such as ``maxFilesPerTrigger``).  With ``processing_time`` (for example
     ``"1 minute"``) the query keeps running on that schedule and is returned at
     once; stop it with ``query.stop()`` and restart from the same checkpoint.
+
+    ``state_partitions`` bounds the partitions of a stream that keeps state.  In every
+    micro-batch each of them writes files of its own, also without new rows, and reports
+    figures on all of them to the driver, which so grow with the square of their number.
+    The first run of a checkpoint fixes it; steps inside ``on_batch`` that read stored
+    tables keep the session's own number.
     """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
-    if processing_time is not None:
-        return writer.trigger(processingTime=processing_time).start()
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
+    trigger = {"availableNow": True} if processing_time is None else {"processingTime": processing_time}
+    with _at_most_partitions(stream.sparkSession, state_partitions):
+        q = writer.trigger(**trigger).start()
+    if processing_time is None:
+        q.awaitTermination()
     return q

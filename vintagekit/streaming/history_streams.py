@@ -6,7 +6,8 @@ stateful part with built-in streaming operators or a ``foreachBatch`` that
 keeps its state in exactly-once batch folders (see ``batch_sink``), so a query
 stopped at any point and restarted from its checkpoint ends with the same
 result.  No watermark is used: rows of old releases are never discarded for
-lateness.
+lateness.  Built-in aggregations keep their state in ``state_partitions`` pieces; raise
+it for very large states (see ``run_available``).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vintagekit.operators.history import KEYS, first_appearance_collapsed, total_counts_long
 from vintagekit.operators.relational import TOTAL_ROW_CODES, keep_codes
-from vintagekit.streaming.batch_sink import BatchFolders, reused_batch, run_available
+from vintagekit.streaming.batch_sink import STATE_PARTITIONS, BatchFolders, reused_batch, run_available
 
 _S, _L, _TS = T.StringType(), T.LongType(), T.TimestampType()
 # Every this many micro-batches, a stream's latest-value state is compacted.
@@ -40,7 +41,8 @@ ROWS_PER_DAY_SCHEMA = _schema(("vintage", _S), ("ingest_date", T.DateType()), ("
 
 
 def rows_per_release_stream(spark: SparkSession, rows: DataFrame, root: str,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None,
+                            state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Running row counts per (release, landing day, institution), all late rows counted."""
     folders = BatchFolders(spark, root, "per_institution", ROWS_PER_DAY_SCHEMA)
     agg = rows.groupBy("vintage", utc_date(F.col("ingested_at")).alias("ingest_date"), "institution").agg(
@@ -52,7 +54,7 @@ def rows_per_release_stream(spark: SparkSession, rows: DataFrame, root: str,
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             folders.compact(keys, batch_id)
 
-    return run_available(agg, f"{root}/_progress", on_batch, "update", processing_time)
+    return run_available(agg, f"{root}/_progress", on_batch, "update", processing_time, state_partitions)
 
 
 def rows_per_release_result(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +113,8 @@ PUBLISHED_SCHEMA = _schema(("vintage", _S), ("institution", _S), ("degree_level"
 
 
 def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None,
+                            state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Keep first appearances current as history rows arrive, late rows included.
 
     Streaming state: the running copy count of each distinct ``(release, key,
@@ -134,7 +137,7 @@ def first_appearance_stream(spark: SparkSession, rows: DataFrame, root: str,
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             collapsed.compact(state_keys, batch_id)
 
-    return run_available(agg, f"{root}/_progress", reused_batch(on_batch), "update", processing_time)
+    return run_available(agg, f"{root}/_progress", reused_batch(on_batch), "update", processing_time, state_partitions)
 
 
 def first_appearance_result(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +153,8 @@ WATCH_SCHEMA = _schema(("file_name", _S), ("path", _S), ("modified_at", _TS), ("
 
 
 def landed_file_watch_stream(spark: SparkSession, files: DataFrame, root: str,
-                             processing_time: str | None = None) -> StreamingQuery:
+                             processing_time: str | None = None,
+                             state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Per file name, the complete copy to load (latest change, ties to the smallest path)."""
     folders = BatchFolders(spark, root, "latest_copy", WATCH_SCHEMA)
     complete = files.filter((F.col("size_bytes") > 0) & ~F.col("file_name").rlike(r"\.(part|tmp)\z"))
@@ -164,7 +168,7 @@ def landed_file_watch_stream(spark: SparkSession, files: DataFrame, root: str,
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             folders.compact(["file_name"], batch_id)
 
-    return run_available(out, f"{root}/_progress", on_batch, "update", processing_time)
+    return run_available(out, f"{root}/_progress", on_batch, "update", processing_time, state_partitions)
 
 
 def landed_file_watch_result(spark: SparkSession, root: str) -> DataFrame:
