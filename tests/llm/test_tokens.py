@@ -112,6 +112,18 @@ def test_word_ids_equal_the_library(word_tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == word_tokenizer(text), text
 
 
+def test_words_of_known_letters_skip_the_preparing_rules(word_tokenizer):
+    """Made-up text: upper case and punctuation behind a word cost no preparation of the word."""
+    encoder = WordEncoder(tokenizer_file(VOCABULARY))
+    encoder.encode_all(["É é"])  # from now on known as letters
+    prepared, direct = [], encoder._direct
+    encoder._direct = lambda text: prepared.append(text) or direct(text)
+    text = "The the STATE%%% state*** Été, été!! (x)"
+    [ids] = encoder.encode_all([text])
+    assert np.frombuffer(ids, "<u4").tolist() == word_tokenizer(text)
+    assert sorted(prepared) == ["!!", "%%%", "(x)", "***", ","]
+
+
 def test_pieces_hold_every_token_once(odd, word_tokenizer):
     rows = pack_documents(odd.where("doc_id not in (4) or doc_id is null"), length=64).collect()
     held, sequences = {}, {}

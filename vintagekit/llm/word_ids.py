@@ -10,8 +10,9 @@ tasks, so an operator that starts to keep words first drops those of all others.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 
@@ -41,7 +42,7 @@ class WordEncoder:
 
     def __init__(self, path: str, most_words: int = MOST_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -55,9 +56,20 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
         self.letters = set(ascii_letters)
+        # The same vocabulary without the rules that prepare a text, which take half the time.
+        # Words of letters that these rules only lower-case don't need them.
+        self.unprepared = Tokenizer(self.tokenizer.model)
+        self.unprepared.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        latin = [c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1]
+        self.only_lowered = {c for c in latin if self._direct(c) == self._lowered(c.lower())}
 
     def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _lowered(self, text: str) -> bytes:
+        """Ids of lower-case words made of ``only_lowered`` letters."""
+        return np.array(self.unprepared.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _is_letter(self, c: str) -> bool:
         """Whether the tokenizer, too, takes ``c`` for a letter: it joins the letters around
@@ -68,30 +80,34 @@ class WordEncoder:
                 self.letters.add(c)
         return c in self.letters
 
+    def _each(self, encode: Callable[[str], bytes], cores: list[str]) -> list[bytes]:
+        """Ids of words of letters, in one call: each gives one run that closes with a word end."""
+        if not cores:
+            return []
+        raw = encode(" ".join(cores))
+        ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 4).tolist()
+        if len(ends) != len(cores):
+            return [encode(core) for core in cores]
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
     def _learn(self, new: set[str]) -> None:
-        """Encode new words.  Words of letters, with or without stops or commas behind
-        them, share one call: each gives exactly one run that closes with a word end."""
-        plain: dict[str, list[str]] = {}
+        """Encode new words.  Words of letters, with or without punctuation behind them,
+        share one call."""
+        lowered: dict[str, list[tuple[str, str]]] = {}
+        others: dict[str, list[tuple[str, str]]] = {}
         for word in new:
-            core = word.rstrip(".,")
+            core = word.rstrip(punctuation)
             if core.isalpha() and (self.letters.issuperset(core) or all(map(self._is_letter, core))):
-                plain.setdefault(core, []).append(word)
+                known = self.only_lowered.issuperset(core)
+                (lowered if known else others).setdefault(core.lower() if known else core, []).append((word, word[len(core):]))
             else:
                 self.words[word] = self._direct(word)
-        cores = list(plain)
-        ids = np.frombuffer(self._direct(" ".join(cores)), "<u4")
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-        raw = ids.tobytes()
-        if len(ends) == len(cores):
-            pieces = [raw[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
-        else:
-            pieces = [self._direct(core) for core in cores]
-        for core, piece in zip(cores, pieces):
-            for word in plain[core]:
-                tail = word[len(core):]
-                if tail and tail not in self.tails:
-                    self.tails[tail] = self._direct(tail)
-                self.words[word] = piece + self.tails[tail] if tail else piece
+        for encode, cores in ((self._lowered, lowered), (self._direct, others)):
+            for piece, words in zip(self._each(encode, list(cores)), cores.values()):
+                for word, tail in words:
+                    if tail and tail not in self.tails:
+                        self.tails[tail] = self._direct(tail)
+                    self.words[word] = piece + self.tails[tail] if tail else piece
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, the same as encoding the whole text at once."""
@@ -100,6 +116,7 @@ class WordEncoder:
         for text in texts:
             if len(self.words) > self.most_words:
                 self.words.clear()
+                self.tails.clear()
             known, words = self.words, text.replace("\n", " ").split(" ")
             new = set(words).difference(known)
             if new:
