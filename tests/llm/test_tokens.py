@@ -124,6 +124,18 @@ def test_words_of_known_letters_skip_the_preparing_rules(word_tokenizer):
     assert sorted(prepared) == ["!!", "%%%", "(x)", "***", ","]
 
 
+def test_a_word_is_encoded_once_in_all_its_spellings(word_tokenizer):
+    """Made-up texts: a later one has the same words in upper case and with other punctuation."""
+    encoder = WordEncoder(tokenizer_file(VOCABULARY))
+    encoder.encode_all(["some été, words"])
+    encoded, lowered = [], encoder._lowered
+    encoder._lowered = lambda text: encoded.append(text) or lowered(text)
+    texts = ["Some ÉTÉ. WORDS!", "“Some” WORDS; 漢 Été: Σας"]
+    for text, ids in zip(texts, encoder.encode_all(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == word_tokenizer(text)
+    assert encoded == []
+
+
 def test_pieces_hold_every_token_once(odd, word_tokenizer):
     rows = pack_documents(odd.where("doc_id not in (4) or doc_id is null"), length=64).collect()
     held, sequences = {}, {}

@@ -36,6 +36,9 @@ from vintagekit.session import fresh_dir
 from vintagekit.sources.tables import read_table
 
 END_ID = 1
+#: Distinct words kept by one Python worker.  Encoding a word again takes longer than anything
+#: else here, and the task holds little more than these words.
+MOST_WORDS = 1_000_000
 #: Frame markers of the zstandard format, and the one that closes a seekable file.
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -132,7 +135,7 @@ def write_token_files(docs: DataFrame, folder: str, *, id_col: str = "doc_id", t
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer = TaskContext.get().partitionId(), None
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tokens"
-        encoder = word_encoder(tokenizer_file(VOCABULARY, tokenizer_dir))
+        encoder = word_encoder(tokenizer_file(VOCABULARY, tokenizer_dir), MOST_WORDS)
         end = np.array([end_id], "<u4")
         for batch in slices(batches):
             if writer is None:

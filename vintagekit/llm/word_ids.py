@@ -10,7 +10,8 @@ tasks, so an operator that starts to keep words first drops those of all others.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from string import ascii_letters, punctuation
 
@@ -57,19 +58,30 @@ class WordEncoder:
         self.tails: dict[str, bytes] = {}
         self.letters = set(ascii_letters)
         # The same vocabulary without the rules that prepare a text, which take half the time.
-        # Words of letters that these rules only lower-case don't need them.
-        self.unprepared = Tokenizer(self.tokenizer.model)
-        self.unprepared.pre_tokenizer = pre_tokenizers.Sequence([
+        # Lower-case words of Latin letters don't need them, those of ASCII letters nor their bytes renamed.
+        self.latin, self.ascii = Tokenizer(self.tokenizer.model), Tokenizer(self.tokenizer.model)
+        self.ascii.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        latin = [c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1]
-        self.only_lowered = {c for c in latin if self._direct(c) == self._lowered(c.lower())}
+        # A text without unusual characters can be put in lower case before it is split.  Usual are
+        # ASCII, Latin letters that the rules only lower-case, and common quotes, dashes and signs.
+        usual = "".join(c for c in map(chr, range(0x80, 0x250)) if not c.isalpha() or (
+            len(c.lower()) == 1 and self._direct(c) == self._lowered(c.lower())))
+        self.unusual = re.compile(f"[^\x00-\x7f{usual}\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]").search
+
+    @staticmethod
+    def _ids(tokenizer, text: str) -> bytes:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        return self._ids(self.tokenizer, text)
 
     def _lowered(self, text: str) -> bytes:
-        """Ids of lower-case words made of ``only_lowered`` letters."""
-        return np.array(self.unprepared.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        """Ids of lower-case words made of usual letters."""
+        return self._ids(self.ascii if text.isascii() else self.latin, text)
+
+    def _are_letters(self, core: str) -> bool:
+        return core.isalpha() and (self.letters.issuperset(core) or all(map(self._is_letter, core)))
 
     def _is_letter(self, c: str) -> bool:
         """Whether the tokenizer, too, takes ``c`` for a letter: it joins the letters around
@@ -80,34 +92,42 @@ class WordEncoder:
                 self.letters.add(c)
         return c in self.letters
 
-    def _each(self, encode: Callable[[str], bytes], cores: list[str]) -> list[bytes]:
+    def _each(self, encode: Callable[[str], bytes], cores: list[str]) -> Iterable[bytes]:
         """Ids of words of letters, in one call: each gives one run that closes with a word end."""
         if not cores:
             return []
         raw = encode(" ".join(cores))
         ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 4).tolist()
         if len(ends) != len(cores):
-            return [encode(core) for core in cores]
-        return [raw[a:b] for a, b in zip([0, *ends], ends)]
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words.  Words of letters, with or without punctuation behind them,
-        share one call."""
-        lowered: dict[str, list[tuple[str, str]]] = {}
-        others: dict[str, list[tuple[str, str]]] = {}
-        for word in new:
+            return map(encode, cores)
+        return map(raw.__getitem__, map(slice, [0, *ends], ends))
+
+    def _learn(self, new: set[str], are_letters: Callable[[str], bool], encode: Callable[[str], bytes]) -> None:
+        """Encode new words.  Words of letters share one call, and any punctuation behind
+        them is encoded once."""
+        words, ended = self.words, []
+        cores = set(filter(are_letters, new))
+        for word in new.difference(cores):
             core = word.rstrip(punctuation)
-            if core.isalpha() and (self.letters.issuperset(core) or all(map(self._is_letter, core))):
-                known = self.only_lowered.issuperset(core)
-                (lowered if known else others).setdefault(core.lower() if known else core, []).append((word, word[len(core):]))
+            if are_letters(core):
+                ended.append((word, core, word[len(core):]))
             else:
-                self.words[word] = self._direct(word)
-        for encode, cores in ((self._lowered, lowered), (self._direct, others)):
-            for piece, words in zip(self._each(encode, list(cores)), cores.values()):
-                for word, tail in words:
-                    if tail and tail not in self.tails:
-                        self.tails[tail] = self._direct(tail)
-                    self.words[word] = piece + self.tails[tail] if tail else piece
+                words[word] = self._direct(word)
+        cores.update({core for _, core, _ in ended}.difference(words))
+        ascii = set(filter(str.isascii, cores))
+        for group in (list(ascii), list(cores - ascii)):
+            words.update(zip(group, self._each(encode, group)))
+        for word, core, tail in ended:
+            if tail not in self.tails:
+                self.tails[tail] = self._direct(tail)
+            words[word] = words[core] + self.tails[tail]
+
+    def _learn_unusual(self, new: set[str]) -> None:
+        """Encode new words of a text with unusual characters, which keeps its upper case."""
+        lower = {word: word.lower() for word in new if not self.unusual(word)}
+        self._learn(set(lower.values()).difference(self.words), str.isalpha, self._lowered)
+        self.words.update({word: self.words[low] for word, low in lower.items()})
+        self._learn(new.difference(lower), self._are_letters, self._direct)
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, the same as encoding the whole text at once."""
@@ -117,15 +137,18 @@ class WordEncoder:
             if len(self.words) > self.most_words:
                 self.words.clear()
                 self.tails.clear()
-            known, words = self.words, text.replace("\n", " ").split(" ")
+            unusual = self.unusual(text)
+            known, words = self.words, (text if unusual else text.lower()).replace("\n", " ").split(" ")
             new = set(words).difference(known)
-            if new:
-                self._learn(new)
+            if unusual:
+                self._learn_unusual(new)
+            elif new:
+                self._learn(new, str.isalpha, self._lowered)
             out.append(b"".join(map(known.__getitem__, words)))
         return out
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, most_words: int = MOST_WORDS) -> WordEncoder:
     """One encoder for each Python worker, kept across its tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
